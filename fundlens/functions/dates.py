@@ -78,4 +78,4 @@ def parse_date_text(text: str | Column) -> Column:
     dd = F.when(separated, F.regexp_extract(t, r"^(\d{4})\D+(\d{1,2})\D+(\d{1,2})", 3)) \
         .otherwise(F.regexp_extract(t, r"^(\d{4})(\d{2})(\d{2})$", 3))
     ok = (y != "") & (m != "") & (dd != "")
-    return F.when(ok, F.try_to_date(F.concat_ws("-", y, m, dd), F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(F.concat_ws("-", y, m, dd), "yyyy-M-d"))
