@@ -59,3 +59,28 @@ def rank_within(df: DataFrame, keys: Sequence[str], value: str, descending: bool
     joined = pos.join(renamed, cond, "inner")
     return joined.select(*df.columns, (F.col("_first_pos") + 1).cast("int").alias(out),
                          F.col("_n").alias("_group_size"))
+
+
+def group_prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Running sums of ``sums`` inside each group in ``order``, without gathering a group.
+
+    Each output row carries ``_cum_<col>``: the sum over all rows of its group
+    that sort at or before it.  The data is range-partitioned on
+    ``(keys, order)``; running sums are taken inside each partition's piece of
+    a group (a bounded window), and the totals of earlier pieces, one row per
+    partition and group, are broadcast back as offsets.
+    """
+    keys, order, sums = list(keys), list(order), list(sums)
+    cols = [F.col(k) for k in keys] + [F.col(o) for o in order]
+    local = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
+    piece = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c in sums:
+        local = local.withColumn(f"_loc_{c}", F.sum(F.col(c)).over(piece))
+    totals = local.groupBy("_part", *keys).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                              for c in sums])
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_part", *keys]], *[f"_off_{c}" for c in sums])
+    cond = [local["_part"] == offsets["_o__part"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    return joined.select(*df.columns, *[(F.col(f"_off_{c}") + F.col(f"_loc_{c}")).alias(f"_cum_{c}") for c in sums])
