@@ -425,3 +425,43 @@ codes AS (SELECT f AS code FROM b UNION SELECT tranche_code FROM tranche_terms W
 SELECT * FROM valuation_ledger v
 WHERE NOT (v.portfolio_code IN (SELECT code FROM codes) AND v.nav_date = (SELECT d FROM b))
 """
+
+
+def portfolio_return_panel(spark: SparkSession, sf_dir: str, index_code: str = "IDX300.XI") -> DataFrame:
+    """Current tranches of each portfolio on the portfolio's own Friday-labelled dates.
+
+    Each current tranche's fund values (and the market index) are placed on
+    the portfolio's labels, interpolated by row position between known
+    values, rebased to their first value, and given the return of each
+    period; ``is_last`` marks the last-period row of every series.
+    """
+    from fundlens.functions.dates import friday_label
+    from fundlens.operators import series as S
+
+    t = Tables(spark, sf_dir)
+    labels = t.fund_nav.filter(F.col("nav_acc").isNotNull()) \
+        .join(t.holdings.select(F.col("portfolio_code").alias("fund_code")).distinct(), "fund_code", "left_semi") \
+        .select(F.col("fund_code").alias("portfolio_code"), friday_label("nav_date").alias("week_date")).distinct()
+    current = H.mapped_tranches(H.latest_snapshot(t.holdings).filter(F.col("tranche_code") != CASH_CODE),
+                                t.tranche_terms).select("portfolio_code", F.col("tranche_code").alias("series_code"),
+                                                        "fund_code")
+    weekly = weekly_last(t.fund_nav.select("fund_code", "nav_date", "nav", "nav_acc")).select(
+        "fund_code", "week_date", "nav_acc")
+    tr = labels.join(current, "portfolio_code", "inner").join(weekly, ["fund_code", "week_date"], "left") \
+        .select("portfolio_code", "series_code", "week_date", F.col("nav_acc").alias("value"))
+    idx = t.index_daily.filter(F.col("index_code") == index_code).select(
+        friday_label("trade_date").alias("week_date"), "trade_date", "close") \
+        .groupBy("week_date").agg(F.max_by("close", "trade_date").alias("value"))
+    ix = labels.join(F.broadcast(idx), "week_date", "left").select(
+        "portfolio_code", F.lit(index_code).alias("series_code"), "week_date", "value")
+    own = labels.join(weekly.withColumnRenamed("fund_code", "portfolio_code"), ["portfolio_code", "week_date"], "left") \
+        .select("portfolio_code", F.col("portfolio_code").alias("series_code"), "week_date",
+                F.col("nav_acc").alias("value"))
+    panel = tr.unionByName(ix).unionByName(own)
+    keys = ["portfolio_code", "series_code"]
+    panel = S.interpolate_inner(panel, keys, "week_date", "value")
+    first = F.first("value", ignorenulls=True).over(S.running(keys, "week_date"))
+    panel = panel.withColumn("value", F.try_divide(F.col("value"), first))
+    panel = S.with_returns(panel, keys, "week_date", "value", out="ret")
+    last = F.max(F.when(F.col("value").isNotNull(), F.col("week_date"))).over(Window.partitionBy(*keys))
+    return panel.withColumn("is_last", F.col("week_date") == last)
