@@ -93,15 +93,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each group of equal texts keeps one row."""
-    digest = F.sha2(without_white_space(F.col("text")), 256)
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
+    owner = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("owner")
     width = F.char_length(F.coalesce("text", F.lit("")))
-    stays = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_sha256")), "left_semi")
-    # Rows that share an id and a text but for white space all match: the longest of them is the one kept.
-    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return (stays.groupBy(F.col("doc_id").alias("own_id"), digest.alias("own_sha256"))
-                 .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), width).alias("row"))
-                 .select(*columns))
+    kept = exact_duplicates(docs).filter("kept").select(owner, F.col("text_sha256").alias("digest"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(owner, F.sha2(without_white_space(F.col("text")), 256).alias("digest"), width.alias("width"), row)
+    # Repeated rows, and rows that share an id and a text but for white space, all match: the longest is the one kept.
+    stays = rows.join(kept, ["owner", "digest"], "left_semi").groupBy("owner", "digest").agg(F.max_by("row", "width").alias("row"))
+    return stays.select("row.*")
 
 
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

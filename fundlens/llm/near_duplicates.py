@@ -143,6 +143,12 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, id_col: str = "
     return rows.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay when each group of linked texts keeps its smallest id; rows without an id stay."""
+    first = similar_documents(docs).filter("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("first_id")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates."""
     return similar_documents(read_table(spark, base_dir, "documents"))

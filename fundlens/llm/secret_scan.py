@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import read_table
+from fundlens.llm.common import free_name, read_table
 
 # An optional word with an assignment sign, quote or space after it, and a run of key characters with a digit.
 # Possessive quantifiers and the check at the start keep the search linear in the text.
@@ -134,9 +134,10 @@ def rated(row: str, forest: str) -> str:
 
 def redacted(docs: DataFrame, forest: str, mark: str = "<secret>", least_chance: float = 0.5) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by ``mark``; all rows stay."""
-    secrets = F.expr(f"transform(filter(`_secrets`, s -> s.chance >= {least_chance}), s -> s.value)")
+    spots = free_name(docs, "secrets")
+    secrets = F.expr(f"transform(filter(`{spots}`, s -> s.chance >= {least_chance}), s -> s.value)")
     cleaned = F.aggregate(secrets, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    return with_findings(docs, forest, "_secrets").withColumn("text", cleaned).drop("_secrets")
+    return with_findings(docs, forest, spots).withColumn("text", cleaned).drop(spots)
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
