@@ -70,7 +70,9 @@ def repeated_starts(contexts: list[bytes], places: np.ndarray, length: int) -> l
     """
     data, sizes = b"".join(contexts), np.array([len(c) for c in contexts])
     begins = np.cumsum(sizes) - sizes
-    order = suffix_order(data, length)
+    ends = begins + np.maximum(sizes - length + 1, 0)
+    wanted = np.cumsum(np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1))[:-1] > 0
+    order = suffix_order(data, length, wanted)
     equal = common_prefixes(data, order, length) >= length
     owner = np.searchsorted(begins, order, "right") - 1
     whole = order + length <= (begins + sizes)[owner]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(data: bytes, depth: int) -> np.ndarray:
-    """Starts of all suffixes, sorted by their first ``depth`` bytes at least.
+def suffix_order(data: bytes, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of the suffixes, sorted by their first ``depth`` bytes at least.
+
+    ``wanted`` marks the starts of interest; with it, only they and the few that place them are returned.
 
     Only suffixes smaller than the one that starts a byte later are sorted directly.  A scan over the buckets of
     first bytes, in order, puts the others in place: each comes where its successor was met.
@@ -19,22 +21,30 @@ def suffix_order(data: bytes, depth: int) -> np.ndarray:
     inside = change < len(text)
     smaller = np.zeros(len(text), bool)
     smaller[inside] = text[change[inside]] < text[change[inside] + 1]
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i:i + depth]), np.int64)
+    if wanted is None:
+        wanted = np.ones(len(text), bool)
+    else:  # a suffix is placed by its successor, up to the next one that is sorted directly
+        stop = np.where(smaller, np.arange(len(text)), len(text) - 1)
+        stop = np.minimum.accumulate(stop[::-1])[::-1]
+        steps = np.bincount(np.flatnonzero(wanted), minlength=len(text) + 1) - np.bincount(stop[wanted] + 1, minlength=len(text) + 1)
+        wanted = np.cumsum(steps[:-1]) > 0
+    direct = np.array(sorted(np.flatnonzero(smaller & wanted).tolist(), key=lambda i: data[i:i + depth]), np.int64)
     ends = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[text[-1]].append(np.array([len(text) - 1]))
+    if wanted[-1]:
+        induced[text[-1]].append(np.array([len(text) - 1]))
     out = []
     for c in np.unique(text).tolist():
         bucket = [np.concatenate(induced[c])] if induced[c] else []
         while bucket and len(bucket[-1]):  # runs of one byte induce their own bucket
             before = bucket[-1] - 1
             before = before[before >= 0]
-            bucket.append(before[text[before] == c])
+            bucket.append(before[(text[before] == c) & wanted[before]])
         bucket = np.concatenate([*bucket, direct[ends[c]:ends[c + 1]]])
         out.append(bucket)
         before = bucket - 1
         before = before[before >= 0]
-        before = before[text[before] > c]
+        before = before[(text[before] > c) & wanted[before]]
         before = before[np.argsort(text[before], kind="stable")]
         values, starts = np.unique(text[before], return_index=True)
         for value, part in zip(values.tolist(), np.split(before, starts[1:])):
@@ -44,15 +54,15 @@ def suffix_order(data: bytes, depth: int) -> np.ndarray:
 
 def common_prefixes(data: bytes, order: np.ndarray, depth: int) -> np.ndarray:
     """Length of the common prefix of each suffix and the next in order, counted up to ``depth``."""
-    text = np.frombuffer(data + bytes(8), np.uint8)
-    eight = np.lib.stride_tricks.sliding_window_view(text, 8)
+    eight = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))  # the eight bytes from each place on
     length, alive = np.zeros(max(len(order) - 1, 0), np.int64), np.arange(len(order) - 1)
+    left, right = order[:-1], order[1:]
+    most = len(data) - np.maximum(left, right)
     while len(alive):
-        a, b = order[alive] + length[alive], order[alive + 1] + length[alive]
-        fits = np.maximum(a, b) < len(data)
-        alive, a, b = alive[fits], a[fits], b[fits]
-        same = eight[a] == eight[b]
-        step = np.where(same.all(1), 8, same.argmin(1))
-        length[alive] = np.minimum(length[alive] + step, len(data) - np.maximum(order[alive], order[alive + 1]))
-        alive = alive[(step == 8) & (length[alive] < depth)]
+        done = length[alive]
+        differs = eight[left[alive] + done] ^ eight[right[alive] + done]
+        lowest = differs & (~differs + np.uint64(1))
+        step = np.where(differs == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+        length[alive] = np.minimum(done + step, most[alive])
+        alive = alive[(step == 8) & (length[alive] < np.minimum(depth, most[alive]))]
     return np.minimum(length, depth)
