@@ -8,7 +8,8 @@ the straggler or does not fit.  These helpers get positions from a
 range-partitioned global sort instead: sampling splits a hot group across
 many partitions, each partition numbers its sorted rows, and a prefix sum
 over the per-partition counts (about one row per partition plus one per
-group, hence broadcast) turns local numbers into positions in the group.
+group) turns local numbers into positions in the group.  The numbered rows are
+stored once, so that counts and results read the same partitioning.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import stored_copy
+
 
 def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add ``_pos`` (0-based position in the group's sort order) and ``_n`` (group size).
@@ -30,6 +33,7 @@ def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_idx", F.monotonically_increasing_id()
                            - F.shiftleft(F.col("_part").cast("long"), 33)))
+    local = stored_copy(local, "positions")
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first_idx"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
@@ -37,7 +41,7 @@ def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
                      .drop("_c"))
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_part", *keys]], "_off", "_first_idx", "_n")
     cond = [local["_part"] == offsets["_o__part"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
+    joined = local.join(offsets, cond, "inner")
     pos = F.col("_off") + F.col("_idx") - F.col("_first_idx")
     return joined.select(*df.columns, pos.alias("_pos"), "_n")
 
@@ -68,7 +72,7 @@ def group_prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     that sort at or before it.  The data is range-partitioned on
     ``(keys, order)``; running sums are taken inside each partition's piece of
     a group (a bounded window), and the totals of earlier pieces, one row per
-    partition and group, are broadcast back as offsets.
+    partition and group, are joined back as offsets.
     """
     keys, order, sums = list(keys), list(order), list(sums)
     cols = [F.col(k) for k in keys] + [F.col(o) for o in order]
@@ -76,11 +80,12 @@ def group_prefix_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     piece = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in sums:
         local = local.withColumn(f"_loc_{c}", F.sum(F.col(c)).over(piece))
+    local = stored_copy(local, "prefix-sums")
     totals = local.groupBy("_part", *keys).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
                                               for c in sums])
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_part", *keys]], *[f"_off_{c}" for c in sums])
     cond = [local["_part"] == offsets["_o__part"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
+    joined = local.join(offsets, cond, "inner")
     return joined.select(*df.columns, *[(F.col(f"_off_{c}") + F.col(f"_loc_{c}")).alias(f"_cum_{c}") for c in sums])

@@ -123,7 +123,11 @@ def run_vendor_nav_daily_update(spark: SparkSession, feed_path: str, nav_root: s
     nav = VS.read_current(spark, nav_root, SCHEMAS["fund_nav"])
     new_nav, _ = M.promote_vendor_nav(feed, nav)
     path = VS.write_version(new_nav, nav_root)
-    VS.write_version(M.latest_trade_dates(feed), marks_root)
+    marks = M.latest_trade_dates(feed)
+    if VS.list_versions(spark, marks_root):  # a feed of new files alone must not lower or drop other funds' marks
+        marks = marks.unionByName(VS.read_current(spark, marks_root, marks.schema))
+        marks = marks.groupBy("fund_code").agg(*[F.max(c).alias(c) for c in marks.columns if c != "fund_code"])
+    VS.write_version(marks, marks_root)
     return path
 
 
