@@ -22,7 +22,7 @@ from fundlens.llm.common import free_name, read_table
 # Possessive quantifiers and the check at the start keep the search linear in the text.
 CANDIDATE = (r"""(?<![A-Za-z0-9+/_.-])(?:[A-Za-z_-]{2,24}+[ =:"']{1,4}+)?"""
              r"""(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/=_-]""")
-VALUE = r"""[A-Za-z0-9+/_.=-]+$"""
+VALUE = r"[A-Za-z0-9+/_.-]+={0,2}$"
 SECRET_WORDS = "password|passwd|pwd|secret|token|api_key|apikey|access_key|private_key|auth|bearer|credential"
 HARMLESS_WORDS = "commit|sha|md5|digest|checksum|uuid|id|version|isbn|phone|tel|card|ref|order|invoice|file|path|revision"
 DICTIONARY = "example|sample|test|dummy|change|me|your|here|key|password|secret|token|value|placeholder|default|admin|user|xxx+|abc|123456?|000+|the|and|with|from|name|file|home|lib|image|page|index|data"
