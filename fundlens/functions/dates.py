@@ -28,12 +28,6 @@ def friday_label(d: str | Column) -> Column:
     return F.date_add(d, F.lit(4) - F.weekday(d))
 
 
-def week_start(d: str | Column) -> Column:
-    """Monday of the week holding ``d``."""
-    d = col_(d)
-    return F.date_sub(d, F.weekday(d))
-
-
 def sunday_weekday(d: str | Column) -> Column:
     """Weekday with Sunday = 0 through Saturday = 6."""
     return F.dayofweek(col_(d)) - 1

@@ -86,14 +86,3 @@ def trading_days_between(df: DataFrame, start: str, end: str, calendar: DataFram
 def week_ends(calendar: DataFrame, date: str = "trade_date") -> DataFrame:
     """Last trading day of each Monday-to-Sunday week."""
     return calendar.groupBy(friday_label(date).alias("_wk")).agg(F.max(date).alias("week_end")).select("week_end")
-
-
-def third_friday(year_month_first: F.Column) -> F.Column:
-    """Third Friday of the month whose first day is given (futures expiry)."""
-    first = year_month_first
-    first_friday = F.date_add(first, (F.lit(4) - F.weekday(first) + 7) % 7)
-    return F.date_add(first_friday, 14)
-
-
-def friday_of(d: str) -> F.Column:
-    return friday_label(d)

@@ -147,7 +147,3 @@ def forward_fill_on_spine(series: DataFrame, spine: DataFrame, key: str, date: s
     if flag:
         dense = dense.withColumn(flag, F.col("_v").isNull())
     return dense.drop("_v")
-
-
-def ratio_or_null(num: Column, den: Column) -> Column:
-    return F.try_divide(num, den)

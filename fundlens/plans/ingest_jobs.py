@@ -221,11 +221,6 @@ def import_nav_files(spark: SparkSession, nav: DataFrame, paths, manifest: DataF
     return new_nav, quarantine, stats
 
 
-def manifest_from_names(spark: SparkSession, names: DataFrame) -> DataFrame:
-    """Manifest for uploads named ``<fund_code>.csv``."""
-    return names.select("file_name", F.regexp_replace("file_name", r"\.csv$", "").alias("fund_code"))
-
-
 def unpivot_nav_wide(wide: DataFrame) -> DataFrame:
     """Long stored-value rows from a wide upload with one column per fund."""
     return FL.unpivot_wide_nav(wide, "nav_date_week")

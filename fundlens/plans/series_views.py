@@ -238,7 +238,3 @@ WITH r AS (
   FROM fund_nav WHERE nav_acc IS NOT NULL WINDOW w AS (PARTITION BY fund_code ORDER BY nav_date))
 SELECT fund_code, nav_date, nav, nav_acc, ret FROM r WHERE k <= 5
 """
-
-
-def friday(col: str):
-    return friday_label(col)
