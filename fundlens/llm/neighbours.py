@@ -5,6 +5,9 @@ queue always opens the branch whose centre is closest.  How many leaves a query
 the sample against brute force.  One extra coordinate makes all vectors equally long, so that the closest vector is
 the one with the largest inner product.
 
+A query also knows from the sample how near its last neighbour must be at least, so the leaves return only rows that
+can be in its result.
+
 A leaf that holds many vectors is dealt over several cells, so a vector repeated a million times costs no single task more.
 """
 
@@ -110,6 +113,19 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             yield int(query_ids[at + i]), ids[near][best], exact[best]
 
 
+def least_products(queries: np.ndarray, query_ids: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray, count: int) -> np.ndarray:
+    """For each query a product that at least ``count`` other rows reach, as the sample shows; minus infinity if it is too small."""
+    if len(sample) <= count:
+        return np.full(len(queries), -np.inf)
+    bounds = []
+    for at in range(0, len(queries), 256):
+        rough = queries[at:at + 256] @ sample.T
+        rough[query_ids[at:at + 256, None] == sample_ids] = -np.inf
+        bounds.append(-np.partition(-rough, count - 1, 1)[:, count - 1])
+    least = np.concatenate(bounds) if bounds else np.zeros(0)
+    return least - 1e-9 * np.maximum(1.0, np.abs(least))
+
+
 def calibrated_visits(tree: Tree, points: np.ndarray, longest: float, count: int, recall: float) -> int:
     """Fewest leaves per query that reach the recall on the sample, with brute force as the measure."""
     leaf = tree.assign(lifted(points, longest))
@@ -140,8 +156,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
     result = "query_id bigint, vec_id bigint, score double"
     if not size:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < min(1.0, sample_size / size) * (1 << 20)).orderBy("vec_id").select("vector").toPandas()
-    sample = np.stack(drawn["vector"]) if len(drawn) else np.stack(rows.limit(1).toPandas()["vector"])
+    drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < min(1.0, sample_size / size) * (1 << 20)).orderBy("vec_id").toPandas()
+    drawn = drawn if len(drawn) else rows.limit(1).toPandas()
+    sample, sample_ids = np.stack(drawn["vector"]), drawn["vec_id"].to_numpy()
     tree = Tree(lifted(sample, longest), max(20, len(sample) // 200))
     visits = calibrated_visits(tree, sample, longest, count, recall)
 
@@ -152,8 +169,13 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.visit(np.append(q, 0.0), visits) for q in batch.column(1).to_numpy(zero_copy_only=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "leaves"])
+            if not len(batch):
+                continue
+            asking = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
+            least = least_products(asking, batch.column(0).to_numpy(), sample, sample_ids, count)
+            leaves = [tree.visit(np.append(q, 0.0), visits) for q in asking]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.float64()), pa.array(leaves, pa.list_(pa.int64()))],
+                                             ["vec_id", "vector", "least", "leaves"])
 
     indexed = scratch.store(rows.mapInArrow(index, "vec_id bigint, vector array<double>, leaf bigint"), "index")
     sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}  # one row per leaf
@@ -162,15 +184,16 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
     cells = F.create_map(*[F.lit(x) for k in range(tree.leaves) for x in (k, 1 + sizes.get(k, 0) // CELL_VECTORS)])
     stored = (indexed.withColumn("cell", F.pmod(F.xxhash64("vec_id"), cells[F.col("leaf")]))
                      .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    queries = (asked.mapInArrow(walk, "vec_id bigint, vector array<double>, leaves array<bigint>")
-                    .select("vec_id", "vector", F.explode("leaves").alias("leaf"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    queries = (asked.mapInArrow(walk, "vec_id bigint, vector array<double>, least double, leaves array<bigint>")
+                    .select("vec_id", "vector", "least", F.explode("leaves").alias("leaf"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
                     .withColumn("cell", F.explode(F.sequence(F.lit(0).cast("bigint"), cells[F.col("leaf")].cast("bigint") - 1))))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if len(left) and len(right):
             q, v = (np.stack(t["vector"].to_numpy()) for t in (left, right))
-            found = list(top_products(q, left["vec_id"].to_numpy(), v, right["vec_id"].to_numpy(), count))
+            near = top_products(q, left["vec_id"].to_numpy(), v, right["vec_id"].to_numpy(), count)
+            found = [(i, ids[s >= least], s[s >= least]) for (i, ids, s), least in zip(near, left["least"].to_numpy())]
         join = lambda parts, kind: pa.array(np.concatenate(parts) if parts else [], kind)
         return pa.table({"query_id": join([np.full(len(i), q) for q, i, _ in found], pa.int64()),
                          "vec_id": join([i for _, i, _ in found], pa.int64()), "score": join([s for _, _, s in found], pa.float64())})
