@@ -5,8 +5,8 @@ queue always opens the branch whose centre is closest.  How many leaves a query
 the sample against brute force.  One extra coordinate makes all vectors equally long, so that the closest vector is
 the one with the largest inner product.
 
-A query also knows from the sample how near its last neighbour must be at least, so the leaves return only rows that
-can be in its result.
+The sampled vectors of the leaves that a query visits show how near its last neighbour is at least, so the leaves
+return only rows that can be in its result.
 
 A leaf that holds many vectors is dealt over several cells, so a vector repeated a million times costs no single task more.
 """
@@ -113,17 +113,22 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             yield int(query_ids[at + i]), ids[near][best], exact[best]
 
 
-def least_products(queries: np.ndarray, query_ids: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray, count: int) -> np.ndarray:
-    """For each query a product that at least ``count`` other rows reach, as the sample shows; minus infinity if it is too small."""
-    if len(sample) <= count:
-        return np.full(len(queries), -np.inf)
-    bounds = []
+def least_products(queries: np.ndarray, query_ids: np.ndarray, leaves: list[list[int]], sample: np.ndarray,
+                   sample_ids: np.ndarray, sample_leaves: np.ndarray, count: int) -> np.ndarray:
+    """For each query a product that at least ``count`` rows of its ``leaves`` reach.
+
+    The sampled rows of these leaves tell it; with too few of them it is minus infinity, and nothing is left out.
+    """
+    least = np.full(len(queries), -np.inf)
+    if len(sample) < count:
+        return least
     for at in range(0, len(queries), 256):
         rough = queries[at:at + 256] @ sample.T
+        for row, visited in zip(rough, leaves[at:at + 256]):
+            row[~np.isin(sample_leaves, visited)] = -np.inf
         rough[query_ids[at:at + 256, None] == sample_ids] = -np.inf
-        bounds.append(-np.partition(-rough, count - 1, 1)[:, count - 1])
-    least = np.concatenate(bounds) if bounds else np.zeros(0)
-    return least - 1e-9 * np.maximum(1.0, np.abs(least))
+        least[at:at + 256] = -np.partition(-rough, count - 1, 1)[:, count - 1]
+    return np.where(np.isfinite(least), least - 1e-9 * np.maximum(1.0, np.abs(least)), -np.inf)
 
 
 def calibrated_visits(tree: Tree, points: np.ndarray, longest: float, count: int, recall: float) -> int:
@@ -156,8 +161,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
     result = "query_id bigint, vec_id bigint, score double"
     if not size:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < min(1.0, sample_size / size) * (1 << 20)).orderBy("vec_id").toPandas()
-    drawn = drawn if len(drawn) else rows.limit(1).toPandas()
+    in_sample = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < min(1.0, sample_size / size) * (1 << 20)
+    drawn = rows.filter(in_sample).orderBy("vec_id").toPandas()
+    if not len(drawn):
+        in_sample = F.col("vec_id") == rows.agg(F.min("vec_id")).first()[0]
+        drawn = rows.filter(in_sample).toPandas()
     sample, sample_ids = np.stack(drawn["vector"]), drawn["vec_id"].to_numpy()
     tree = Tree(lifted(sample, longest), max(20, len(sample) // 200))
     visits = calibrated_visits(tree, sample, longest, count, recall)
@@ -172,12 +180,13 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
             if not len(batch):
                 continue
             asking = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
-            least = least_products(asking, batch.column(0).to_numpy(), sample, sample_ids, count)
             leaves = [tree.visit(np.append(q, 0.0), visits) for q in asking]
+            least = least_products(asking, batch.column(0).to_numpy(), leaves, sample, sample_ids, sample_leaves, count)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.float64()), pa.array(leaves, pa.list_(pa.int64()))],
                                              ["vec_id", "vector", "least", "leaves"])
 
     indexed = scratch.store(rows.mapInArrow(index, "vec_id bigint, vector array<double>, leaf bigint"), "index")
+    sample_leaves = indexed.filter(in_sample).orderBy("vec_id").select("leaf").toPandas()["leaf"].to_numpy()
     sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}  # one row per leaf
     asked = rows.filter(is_query(F.col("vec_id")))
     blocks = 1 + asked.count() * visits // (tree.leaves * CELL_QUERIES)
