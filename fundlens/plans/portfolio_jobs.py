@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.operators import holdings as H
-from fundlens.operators.series import weekly_last
-from fundlens.plans.common import CASH_CODE, Tables, date_lit
-from fundlens.sources.tables import FEE_KINDS
+from fundlens.operators.series import interpolate_inner, running, weekly_last
+from fundlens.plans.common import CALENDAR_INDEX, CASH_CODE, Tables, date_lit
+from fundlens.sources.tables import FEE_KINDS, between_dates
 
 
 def nav_asof_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -465,3 +465,50 @@ def portfolio_return_panel(spark: SparkSession, sf_dir: str, index_code: str = "
     panel = S.with_returns(panel, keys, "week_date", "value", out="ret")
     last = F.max(F.when(F.col("value").isNotNull(), F.col("week_date"))).over(Window.partitionBy(*keys))
     return panel.withColumn("is_last", F.col("week_date") == last)
+
+
+def portfolio_nav_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chart series of every portfolio: its own values, those of all its past and present tranches, and the market index."""
+    t = Tables(spark, sf_dir)
+    return chart_panel(t.holdings, t.tranche_terms, t.fund_nav, t.index_daily)
+
+
+def chart_panel(holdings: DataFrame, terms: DataFrame, nav: DataFrame, index_daily: DataFrame, start=None, end=None,
+                index_code: str = CALENDAR_INDEX) -> DataFrame:
+    """``portfolio_code``, ``kind`` (portfolio, tranche or index), ``series_code``, ``week_date`` and ``value``.
+
+    Weeks are those in which the portfolio or one of its tranches has a value, from the portfolio's first
+    to its last.  Gaps between known values are interpolated.  A tranche has rows only while it was held, and the
+    index starts at 1.  ``start`` and ``end`` limit the weeks shown.
+    """
+    values = weekly_last(nav.select("fund_code", "nav_date", "nav", "nav_acc")).select(
+        "fund_code", "week_date", F.col("nav_acc").alias("value"))
+    index = weekly_last(index_daily.filter(F.col("index_code") == index_code), "index_code", "trade_date", ["close"], "close") \
+        .select(F.col("index_code").alias("fund_code"), "week_date", F.col("close").alias("value"))
+    held = H.holding_intervals(holdings).filter(F.col("tranche_code") != CASH_CODE).groupBy("portfolio_code", "tranche_code") \
+        .agg(F.collect_list(F.struct("date_start", "date_end")).alias("held"))
+    funds = terms.groupBy("tranche_code").agg(F.min("fund_code").alias("fund_code")).filter(F.col("fund_code").isNotNull())
+    tranches = held.join(funds, "tranche_code", "inner").select(
+        "portfolio_code", F.lit("tranche").alias("kind"), F.col("tranche_code").alias("series_code"), "fund_code", "held")
+    portfolios = holdings.filter(F.col("portfolio_code").isNotNull()).select("portfolio_code").distinct()
+    always = F.lit(None).cast(tranches.schema["held"].dataType).alias("held")
+    own = portfolios.select("portfolio_code", F.lit("portfolio").alias("kind"), F.col("portfolio_code").alias("series_code"),
+                            F.col("portfolio_code").alias("fund_code"), always)
+    market = portfolios.select("portfolio_code", F.lit("index").alias("kind"), F.lit(index_code).alias("series_code"),
+                               F.lit(index_code).alias("fund_code"), always)
+
+    weeks = own.unionByName(tranches).join(values, "fund_code", "inner").groupBy("portfolio_code", "week_date") \
+        .agg(F.max(F.col("kind") == "portfolio").alias("_own"))
+    span = Window.partitionBy("portfolio_code")
+    own_week = F.when(F.col("_own"), F.col("week_date"))
+    weeks = weeks.withColumn("_from", F.min(own_week).over(span)).withColumn("_to", F.max(own_week).over(span)) \
+        .filter(F.col("week_date").between(F.col("_from"), F.col("_to"))).select("portfolio_code", "week_date")
+
+    keys = ["portfolio_code", "kind", "series_code"]
+    panel = weeks.join(own.unionByName(tranches).unionByName(market), "portfolio_code", "inner") \
+        .join(values.unionByName(index), ["fund_code", "week_date"], "left")
+    panel = between_dates(interpolate_inner(panel, keys, "week_date", "value"), "week_date", start, end)
+    shown = F.col("held").isNull() | F.exists("held", lambda i: (F.col("week_date") >= i["date_start"]) & (F.col("week_date") < i["date_end"]))
+    first = F.first("value", ignorenulls=True).over(running(keys, "week_date"))
+    return panel.filter(F.col("value").isNotNull() & shown).select(
+        *keys, "week_date", F.when(F.col("kind") == "index", F.try_divide("value", first)).otherwise(F.col("value")).alias("value"))

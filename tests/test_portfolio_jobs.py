@@ -68,3 +68,26 @@ def test_valuation_hand_case(spark):
                                  "portfolio_code string, share double, cash_amount double, other_fee double")
     r2 = PJ.value_portfolios(holdings, terms, nav, ledger, day.isoformat(), overrides=over).collect()[0]
     assert r2["nav"] == pytest.approx(1.048 / 2)
+
+
+def test_chart_panel_hand_case(spark):
+    fridays = [dt.date(2024, 1, 5) + dt.timedelta(weeks=i) for i in range(5)]
+    holdings = spark.createDataFrame([("P", "T", fridays[0], 1.0), ("P", "CASH", fridays[3], 1.0)],
+                                     "portfolio_code string, tranche_code string, adj_date date, invest_scale double")
+    terms = spark.createDataFrame([("T", "F"), ("CASH", None)], "tranche_code string, fund_code string")
+    nav = [("P", fridays[0], 1.0), ("P", fridays[3], 1.3), ("F", fridays[0], 2.0), ("F", fridays[2], 4.0), ("F", fridays[3], 5.0),
+           ("F", fridays[4], 6.0), ("F", fridays[1], None)]
+    nav = spark.createDataFrame([(c, d, v, v) for c, d, v in nav], "fund_code string, nav_date date, nav double, nav_acc double")
+    index = spark.createDataFrame([(PJ.CALENDAR_INDEX, d, 100.0 + 10 * i) for i, d in enumerate(fridays)],
+                                  "index_code string, trade_date date, close double")
+    got = {(r["kind"], r["week_date"]): r["value"] for r in PJ.chart_panel(holdings, terms, nav, index).collect()}
+    want = {("portfolio", 0): 1.0, ("portfolio", 2): 1.15, ("portfolio", 3): 1.3, ("tranche", 0): 2.0, ("tranche", 2): 4.0,
+            ("index", 0): 1.0, ("index", 2): 1.2, ("index", 3): 1.3}
+    assert got == pytest.approx({(kind, fridays[i]): v for (kind, i), v in want.items()})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chart_panel_has_one_value_per_week(spark, folder):
+    panel = PJ.portfolio_nav_panel(spark, data_dir(folder))
+    keys = ["portfolio_code", "kind", "series_code", "week_date"]
+    assert panel.count() == panel.select(*keys).distinct().count() > 0
