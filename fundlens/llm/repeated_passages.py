@@ -2,12 +2,12 @@
 
 A byte goes if some string of ``length`` bytes that covers it also starts anywhere else.  Three steps find these strings:
 
-1. Every such string holds the smallest of its 256-byte fingerprints.  Only places where that fingerprint occurs elsewhere can be
-   repeated, which rules out nearly all of an ordinary text.
-2. The surroundings of the remaining places meet by fingerprint.  Equal ones are counted before the shuffle and travel once.
+1. Each text is cut into stretches whose strings share their smallest 256-byte fingerprint.  Equal strings have equal smallest
+   fingerprints, so only stretches whose fingerprint occurs elsewhere can hold repeats, which rules out nearly all of an ordinary text.
+2. The remaining stretches meet by fingerprint.  Equal ones are counted before the shuffle and travel once.
 3. A suffix array over them puts equal strings next to each other; the common prefixes of neighbours tell which are long enough.
 
-A fingerprint with very many different surroundings is not gathered in one task: there each string is counted by its hash.
+A fingerprint with very many different stretches is not gathered in one task: there each string is counted by its hash.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from fundlens.llm.shingles import RunningHash, mixed
 from fundlens.llm.suffixes import common_prefixes, suffix_order
 
 FINGERPRINT = 256
-# Different surroundings of one fingerprint that a suffix array takes at most.
+# Different stretches of one fingerprint that a suffix array takes at most.
 MOST_GATHERED = 3000
+# Most strings of a stretch; only texts that repeat themselves at once have longer ones.
+MOST_STRINGS = 2048
 
 
 def sliding(values: np.ndarray, width: int, reduce: np.ufunc) -> np.ndarray:
@@ -39,55 +41,41 @@ def sliding(values: np.ndarray, width: int, reduce: np.ufunc) -> np.ndarray:
     return reduce(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and fingerprints such that every string of ``length`` bytes holds a place with its smallest fingerprint."""
-    if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    width = length - FINGERPRINT + 1
-    at = np.arange(len(text) - FINGERPRINT + 1)
-    prints = RunningHash(np.frombuffer(text, np.uint8))(at, at + FINGERPRINT)
-    least = sliding(prints, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == prints)
-    if len(chosen) > 4 * len(text) // width + 8:  # a periodic text: keep no more than one place per stretch
-        kept, last, ahead = [], {}, {}
-        for i in chosen[::-1].tolist():
-            ahead[i] = last.get(prints[i])
-            last[prints[i]] = i
-        last = {}
-        for i in chosen.tolist():
-            if prints[i] not in last or ahead[i] is None or ahead[i] - last[prints[i]] > width:
-                kept.append(i)
-                last[prints[i]] = i
-        chosen = np.array(kept)
-    return chosen, prints[chosen].view(np.int64)
-
-
-def repeated_starts(contexts: list[bytes], places: np.ndarray, length: int) -> list[np.ndarray]:
-    """Where in each context a string begins that also begins at another place.
-
-    ``places`` says where each context lies, so that overlapping contexts don't count a place twice.
+def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the starts of all strings of ``length`` bytes into stretches: first start, end and smallest fingerprint of each.
+
+    If a fingerprint occurs again within its stretch, that is cut in two or more, so that its strings meet like any others.
     """
+    if len(text) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    prints = RunningHash(np.frombuffer(text, np.uint8)).sliding(FINGERPRINT)
+    least = sliding(prints, length - FINGERPRINT + 1, np.minimum)
+    firsts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    prints.sort()
+    again = prints[1:][prints[1:] == prints[:-1]]
+    if len(again):
+        counts = np.diff(firsts, append=len(least))
+        most = np.where(np.isin(least[firsts], again), np.minimum((counts + 1) // 2, MOST_STRINGS), counts)
+        parts = -(-counts // most)
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        firsts = np.repeat(firsts, parts) + part * np.repeat(most, parts)
+    return firsts, np.append(firsts[1:], len(least)), least[firsts].view(np.int64)
+
+
+def repeated_starts(contexts: list[bytes], several: np.ndarray, length: int) -> list[np.ndarray]:
+    """Where in each context a string begins that begins at another place too; ``several`` marks contexts that occur again."""
     data, sizes = b"".join(contexts), np.array([len(c) for c in contexts])
     begins = np.cumsum(sizes) - sizes
     ends = begins + np.maximum(sizes - length + 1, 0)
     wanted = np.cumsum(np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1))[:-1] > 0
     order = suffix_order(data, length, wanted)
-    equal = common_prefixes(data, order, length) >= length
+    order = order[wanted[order]]
+    group = np.cumsum(np.concatenate([[0], common_prefixes(data, order, length) < length]))  # equal strings are neighbours
     owner = np.searchsorted(begins, order, "right") - 1
-    whole = order + length <= (begins + sizes)[owner]
-    group = np.concatenate([[0], np.cumsum(~equal)])  # equal strings are neighbours
-    order, owner, group = order[whole], owner[whole], group[whole]
-    place = places[owner] + order - begins[owner]
-    firsts = np.flatnonzero(np.diff(group, prepend=-1))
-    several = np.minimum.reduceat(place, firsts) != np.maximum.reduceat(place, firsts) if len(firsts) else np.zeros(0, bool)
-    hit = np.repeat(several, np.diff(np.append(firsts, len(group))))
-    out: list[np.ndarray] = []
-    starts, owner = (order - begins[owner])[hit], owner[hit]
-    by = np.lexsort((starts, owner))
-    for part in np.split(starts[by], np.searchsorted(owner[by], np.arange(1, len(contexts)))):
-        out.append(part)
-    return out
+    hit = np.bincount(group, 1 + several[owner])[group] > 1
+    place = np.sort(order[hit])
+    owner = np.searchsorted(begins, place, "right") - 1
+    return np.split(place - begins[owner], np.searchsorted(owner, np.arange(1, len(contexts))))
 
 
 def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,51 +87,45 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "passages")
-    reach = length - FINGERPRINT
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     texts = texts.select("doc_id", "text", F.xxhash64("text").alias("key"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = [anchors(t, length) for t in block.column(1).to_pylist()]
-            lists = [pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in (0, 1)]
+            found = [stretches(t, length) for t in block.column(1).to_pylist()]
+            lists = [pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in range(3)]
             yield pa.RecordBatch.from_arrays([block.column(0), block.column(2), block.column(3), pa.compute.binary_length(block.column(1)).cast(pa.int64()), *lists],
-                                             ["doc_id", "key", "sha256", "n_bytes", "places", "prints"])
+                                             ["doc_id", "key", "sha256", "n_bytes", "start", "stop", "print"])
 
     rows = scratch.store(texts.withColumn("sha256", F.sha2("text", 256)).mapInArrow(
-        find, "doc_id bigint, key bigint, sha256 string, n_bytes bigint, places array<bigint>, prints array<bigint>"), "anchors")
-    spots = rows.select("key", "doc_id", F.explode(F.arrays_zip("places", "prints")).alias("a")).select("key", "doc_id", "a.places", "a.prints")
+        find, "doc_id bigint, key bigint, sha256 string, n_bytes bigint, start array<bigint>, stop array<bigint>, print array<bigint>"), "stretches")
+    spots = rows.select("key", "doc_id", F.explode(F.arrays_zip("start", "stop", "print")).alias("spot")).select("key", "doc_id", "spot", "spot.print")
     # Copies of one text share their key, so they count as one here; whole copies are dealt with at the end.
-    place = F.xxhash64("key", "places")
-    shared = spots.groupBy("prints").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high").select("prints")
-    hits = spots.join(shared, "prints").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.collect_set(F.struct("places", "prints")).alias("hits"))
-    matched = scratch.store(texts.join(hits, ["key", "doc_id"]), "matched")
+    place = F.xxhash64("key", "spot.start")
+    shared = spots.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high").select("print")
+    hits = spots.join(shared, "print").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.collect_set("spot").alias("hits")).withColumnRenamed("key", "hit_key")
+    matched = texts.join(hits, (F.col("key") == F.col("hit_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    matched = scratch.store(matched.select("key", "text", "hits"), "matched")
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 2, 1 << 19):
+        for block in text_blocks(batches, 1, 1 << 19):
             out = []
-            for key, text, hits in zip(block.column(0).to_pylist(), block.column(2).to_pylist(), block.column(3).to_pylist()):
-                base = int(mixed(np.array([key], np.int64).view(np.uint64))[0] >> np.uint64(2))
+            for key, text, hits in zip(*(block.column(c).to_pylist() for c in range(3))):
                 for h in hits:
-                    start = max(0, h["places"] - reach)
-                    context = text[start:h["places"] + length]
-                    out.append((key, start, base + start, h["prints"], int.from_bytes(hashlib.blake2b(context, digest_size=8).digest(), "little", signed=True), context))
+                    context = text[h["start"]:h["stop"] + length - 1]
+                    out.append((key, h["start"], h["print"], int.from_bytes(hashlib.blake2b(context, digest_size=8).digest(), "little", signed=True), context))
             if out:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["key", "start", "place", "print", "context_id", "context"])
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["key", "start", "print", "context_id", "context"])
 
-    contexts = scratch.store(matched.select("key", "doc_id", "text", "hits").mapInArrow(
-        surround, "key bigint, start bigint, place bigint, print bigint, context_id bigint, context binary"), "contexts")
-    distinct = contexts.groupBy("print", "context_id").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.first("context").alias("context"))
+    contexts = scratch.store(matched.mapInArrow(surround, "key bigint, start bigint, print bigint, context_id bigint, context binary"), "contexts")
+    distinct = contexts.groupBy("print", "context_id").agg((F.count("*") > 1).alias("several"), F.first("context").alias("context"))
     distinct = scratch.store(distinct, "distinct")
     crowded = distinct.groupBy("print").count().filter(F.col("count") > MOST_GATHERED).select("print")
     buckets = max(shuffle_partitions(spark), distinct.count() // 1000)
 
     def search(group: pa.Table) -> pa.Table:
-        texts_, low, high = group["context"].to_pylist(), group["place"].to_numpy(), group["last"].to_numpy()
-        # A context that occurs at two places stands for both: its copy makes all its strings repeated.
-        twice = np.flatnonzero(low != high)
-        starts = repeated_starts(texts_ + [texts_[i] for i in twice], np.concatenate([low, high[twice]]), length)[:len(texts_)]
+        starts = repeated_starts(group["context"].to_pylist(), group["several"].to_numpy().astype(np.int64), length)
         return pa.table({"print": group["print"], "context_id": group["context_id"], "starts": pa.array(starts, pa.list_(pa.int64()))})
 
     result = "print bigint, context_id bigint, starts array<bigint>"
@@ -152,15 +134,14 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, ident, low, high, context in zip(*(batch.column(c).to_pylist() for c in ("print", "context_id", "place", "last", "context"))):
-                at = np.arange(len(context) - length + 1)
-                hashes = RunningHash(np.frombuffer(context, np.uint8))(at, at + length).view(np.int64)
-                yield pa.RecordBatch.from_pydict({"print": np.full(len(at), name), "context_id": np.full(len(at), ident), "start": at,
-                                                  "string": hashes, "low": low + at, "high": high + at})
+            for name, ident, several, context in zip(*(batch.column(c).to_pylist() for c in ("print", "context_id", "several", "context"))):
+                hashes = RunningHash(np.frombuffer(context, np.uint8)).sliding(length).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"print": np.full(len(hashes), name), "context_id": np.full(len(hashes), ident), "start": np.arange(len(hashes)),
+                                                  "string": hashes, "times": np.full(len(hashes), 1 + several)})
 
     single = scratch.store(distinct.join(crowded, "print", "left_semi").mapInArrow(
-        strings, "print bigint, context_id bigint, start bigint, string bigint, low bigint, high bigint"), "strings")
-    several = single.groupBy("string").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low <> high").select("string")
+        strings, "print bigint, context_id bigint, start bigint, string bigint, times bigint"), "strings")
+    several = single.groupBy("string").agg(F.sum("times").alias("times")).filter("times > 1").select("string")
     counted = single.join(several, "string").groupBy("print", "context_id").agg(F.collect_set("start").alias("starts"))
     found = gathered.union(counted.select("print", "context_id", "starts")).filter("size(starts) > 0")
     repeats = (contexts.select("key", "start", "print", "context_id").join(found, ["print", "context_id"])

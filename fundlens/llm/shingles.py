@@ -42,6 +42,10 @@ class RunningHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
 
+    def sliding(self, width: int) -> np.ndarray:
+        """Hashes of all stretches of ``width`` bytes, in order."""
+        return mixed((self.total[width:] - self.total[:-width]) * self.back[:len(self.total) - width])
+
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A to Z in lower case, and where each text's words begin; the last entry is the total."""

@@ -54,15 +54,19 @@ def suffix_order(data: bytes, depth: int, wanted: np.ndarray | None = None) -> n
 
 def common_prefixes(data: bytes, order: np.ndarray, depth: int) -> np.ndarray:
     """Length of the common prefix of each suffix and the next in order, counted up to ``depth``."""
-    eight = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))  # the eight bytes from each place on
-    length, alive = np.zeros(max(len(order) - 1, 0), np.int64), np.arange(len(order) - 1)
+    padded = data + bytes(3 * depth)
     left, right = order[:-1], order[1:]
-    most = len(data) - np.maximum(left, right)
-    while len(alive):
-        done = length[alive]
-        differs = eight[left[alive] + done] ^ eight[right[alive] + done]
-        lowest = differs & (~differs + np.uint64(1))
-        step = np.where(differs == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
-        length[alive] = np.minimum(done + step, most[alive])
-        alive = alive[(step == 8) & (length[alive] < np.minimum(depth, most[alive]))]
-    return np.minimum(length, depth)
+    length = np.zeros(len(left), np.int64)
+
+    def extend(rows: np.ndarray, width: int) -> None:
+        """Add ``width`` where that many more bytes are equal."""
+        stretch = np.ndarray(len(data) + 2 * depth, f"V{width}", padded, strides=(1,))
+        for part in np.split(rows, range(1 << 14, len(rows), 1 << 14)):  # the stretches are copied to be compared
+            length[part] += width * (stretch[left[part] + length[part]] == stretch[right[part] + length[part]])
+
+    extend(np.arange(len(left)), depth)
+    rest = np.flatnonzero(length < depth)
+    for bit in reversed(range(depth.bit_length())):
+        if 1 << bit <= depth:
+            extend(rest, 1 << bit)
+    return np.minimum(np.minimum(length, len(data) - np.maximum(left, right)), depth)
