@@ -14,17 +14,19 @@ offset o".  Documents find their run by their rank among those of the same lengt
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import Scratch, read_table, shuffle_partitions, text_blocks, tokenizer_file
+from fundlens.llm.shingles import RunningHash, mixed
 
 # Lengths above this share of a sequence are planned by the linear program.
 LARGE_SHARE = 1 / 3
@@ -34,45 +36,88 @@ GROUPS = 128
 UNIT = 16
 # Id that ends every document.
 END_ID = 1
-# Words a Python worker remembers before it starts afresh.
-CACHE_WORDS = 1 << 20
-# Texts of these characters alone are split at white space exactly as the tokenizer does it.
-PLAIN = regex.compile(r"[\t-\r -ɏ]*")
-# Within a word the tokenizer encodes these parts one by one (its own split pattern).
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Parts of words that a Python worker remembers before it starts afresh.
+CACHE_PARTS = 1 << 20
+# Texts of these characters alone are split here, all others by the tokenizer: Latin letters that keep their length in lower case.
+PLAIN = re.compile(r"[\t-\r -\u012f\u0131-\u024f]*")
+SPACE, LETTER, NUMBER, OTHER = range(4)
+LATIN = [chr(c) for c in range(0x250)]
+KINDS = np.array([SPACE if c.isspace() else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(c)[0], OTHER) for c in LATIN], np.uint8)
+LOWER_CASE = np.array([ord(c.lower()[0]) for c in LATIN], np.uint64)
+LETTER_VALUES = mixed(LOWER_CASE + np.uint64(1)) | np.uint64(1)
+
+
+def word_parts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the parts that the tokenizer encodes one by one.
+
+    These are runs of letters, single digits, runs of other signs, and the endings 's 't 're 've 'm 'll 'd.  The last three
+    characters must be white space.
+    """
+    kind = KINDS[codes]
+    first = kind != SPACE
+    first[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == NUMBER)
+    quote = np.flatnonzero(first & (codes == ord("'")))
+    one, two = LOWER_CASE[codes[quote + 1]], LOWER_CASE[codes[quote + 2]]
+    is_in = lambda x, letters: np.isin(x, [ord(c) for c in letters])
+    size = np.where(is_in(one, "stmd"), 2, np.where((is_in(one, "rv") & is_in(two, "e")) | (is_in(one, "l") & is_in(two, "l")), 3, 0))
+    quote, size = quote[size > 0], size[size > 0]
+    first[quote + 1] = False
+    first[quote + size] = kind[quote + size] != SPACE
+    last = (kind[:-1] != SPACE) & (first[1:] | (kind[1:] == SPACE))
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
 class WordEncoder:
-    """Encodes a text word by word, as the tokenizer never joins what white space separates."""
+    """Encodes many texts at once; every different part of a word goes through the tokenizer's model only once."""
 
     def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = False
+        self.tokenizer, self.model = Tokenizer.from_file(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+        self.model.normalizer = None
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the text as little-endian 32-bit integers."""
-        if not PLAIN.fullmatch(text) or any(s in text for s in self.specials):
-            return self._encode([text])[0]
-        words = text.split()
-        new = {w for w in words if w not in self.known}
+        self.ends_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_part[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """The known parts: the row of each by its hash, and where the ids of each row begin."""
+        self.rows: dict[int, int] = {}
+        self.ids, self.begins = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[str], hashes: list[int]) -> None:
+        ids = np.array(self.model.encode_batch_fast([" ".join(parts).lower()], add_special_tokens=False)[0].ids, "<u4")
+        self.rows.update(zip(hashes, range(len(self.rows), len(self.rows) + len(hashes))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + 1 + np.flatnonzero(self.ends_part[ids])])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        joined = "\n".join([*texts, "", "", ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        starts, ends = word_parts(codes)
+        different = pa.array(RunningHash(codes, LETTER_VALUES)(starts, ends).view(np.int64)).dictionary_encode()
+        hashes, which = different.dictionary.to_pylist(), different.indices.to_numpy()
+        if len(self.rows) > CACHE_PARTS:
+            self._forget()
+        new = [i for i, h in enumerate(hashes) if h not in self.rows]
         if new:
-            if len(self.known) > CACHE_WORDS:
-                self.known, new = {}, set(words)
-            if len(self.parts) > CACHE_WORDS:
-                self.parts = {}
-            split = {w: PARTS.findall(w.lower()) for w in new}
-            unseen = list({p for parts in split.values() for p in parts if p not in self.parts})
-            self.parts.update(zip(unseen, self._encode(unseen)))
-            self.known.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in split.items())
-        return b"".join(map(self.known.__getitem__, words))
+            example = np.zeros(len(hashes), np.int64)
+            example[which] = np.arange(len(which))
+            at = example[new]
+            self._learn([joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], [hashes[i] for i in new])
+        row = np.fromiter(map(self.rows.__getitem__, hashes), np.int64, len(hashes))[which]
+        sizes = self.begins[row + 1] - self.begins[row]
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(total[-1]) + np.repeat(self.begins[row] - total[:-1], sizes)].tobytes()
+        bounds = 4 * total[np.searchsorted(starts, np.cumsum([0, *[len(t) + 1 for t in texts]]))]
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        plain = [bool(PLAIN.fullmatch(t)) and not any(s in t for s in self.specials) for t in texts]
+        quick = iter(self._encode_plain([t for t, p in zip(texts, plain) if p]))
+        return [next(quick) if p else np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t, p in zip(texts, plain)]
 
 
 @lru_cache(maxsize=2)
@@ -84,10 +129,10 @@ def word_encoder(tokenizer_path: str) -> WordEncoder:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token sequence of every document, its end id included, cut only where it exceeds ``capacity``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, most_bytes=4 << 20):
             rows = []
-            for doc, text in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
-                ids = word_encoder(tokenizer_path).encode(text) + np.array([END_ID], "<u4").tobytes()
+            for doc, ids in zip(block.column(0).to_pylist(), word_encoder(tokenizer_path).encode(block.column(1).to_pylist())):
+                ids += np.array([END_ID], "<u4").tobytes()
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

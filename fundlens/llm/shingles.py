@@ -32,12 +32,12 @@ def powers(size: int, step: int) -> np.ndarray:
 
 
 class RunningHash:
-    """Hashes of any stretch of a byte string, in constant time each."""
+    """Hashes of any stretch of a string, in constant time each; ``values`` has a random number for every symbol."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         size = 1 << max(16, int(len(data)).bit_length())  # few different sizes, so that the powers are kept
         self.back = powers(size, int(STEP_BACK))
-        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(size, int(STEP))[:len(data)], dtype=np.uint64)])
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers(size, int(STEP))[:len(data)], dtype=np.uint64)])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.total[ends] - self.total[starts]) * self.back[starts])
