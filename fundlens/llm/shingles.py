@@ -67,10 +67,10 @@ def shingle_sets(texts: list[bytes], size: int = 5) -> list[np.ndarray]:
         if b - a >= size:
             sets.append(np.unique(rolled[a:b - size + 1]))
         elif b > a:
-            whole = np.uint64(b - a)
-            for w in words[a:b]:
-                whole = mixed(np.array([whole + w], np.uint64))[0]
-            sets.append(np.array([whole]))
+            whole = np.array([b - a], np.uint64)
+            for k in range(a, b):
+                whole = mixed(whole + words[k:k + 1])
+            sets.append(whole)
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
