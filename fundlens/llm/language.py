@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # Letters that one scoring step takes; longer words are scored in parts.
 PART = 31
 LONGEST_PIECE = 12
+# Words whose segmentations are held in memory at once while learning.
+FIT_WORDS = 1 << 13
 # Probability of a letter that no training text of a language has.
 UNSEEN = 1e-8
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -89,29 +91,34 @@ class LanguageModel:
 
     def fit(self, words: list[str], counts: np.ndarray, rounds: int = 4) -> None:
         """Learn from words and how often each language has them."""
-        letters = letter_matrix(words)
-        widths = (letters != 0).sum(1)
-        row = np.arange(len(words))
         for _ in range(rounds):
-            steps = list(self._steps(letters, widths))
-            before = np.zeros((letters.shape[1] + 1, len(words), len(self.languages)))
-            before[0] = 1
-            for i, n, rows, piece in steps:
-                before[i + n, rows] += before[i, rows] * self._chance(piece, n)
-            after = np.zeros_like(before)
-            after[widths, row] = 1
             used = np.zeros_like(self.chances)
-            whole = counts / before[widths, row]
-            for i, n, rows, piece in reversed(steps):
-                ahead = self._chance(piece, n) * after[i + n, rows]
-                after[i, rows] += ahead
-                share = before[i, rows] * ahead * whole[rows]
-                for k in range(len(self.languages)):
-                    used[:, k] += np.bincount(piece, share[:, k], len(used))
+            for at in range(0, len(words), FIT_WORDS):
+                self._count_pieces(words[at:at + FIT_WORDS], counts[at:at + FIT_WORDS], used)
             used[-1] = 0
             used[:-1] += 0.01
             self.chances = used / used.sum(0)
 
+    def _count_pieces(self, words: list[str], counts: np.ndarray, used: np.ndarray) -> None:
+        """Add to ``used`` how often each piece is expected in the words, over all their segmentations."""
+        letters = letter_matrix(words)
+        widths = (letters != 0).sum(1)
+        row = np.arange(len(words))
+        steps = list(self._steps(letters, widths))
+        before = np.zeros((letters.shape[1] + 1, len(words), len(self.languages)))
+        before[0] = 1
+        for i, n, rows, piece in steps:
+            before[i + n, rows] += before[i, rows] * self._chance(piece, n)
+        after = np.zeros_like(before)
+        after[widths, row] = 1
+        whole = counts / before[widths, row]
+        for i, n, rows, piece in reversed(steps):
+            ahead = self._chance(piece, n) * after[i + n, rows]
+            after[i, rows] += ahead
+            share = before[i, rows] * ahead * whole[rows]
+            for k in range(len(self.languages)):
+                used[:, k] += np.bincount(piece, share[:, k], len(used))
+
     def score(self, words: list[str]) -> np.ndarray:
         """Natural log of each word's probability, per language."""
         cut, starts = parts(words)
