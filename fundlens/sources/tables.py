@@ -62,6 +62,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("multiplier", DB)),
     "index_daily": _schema(("index_code", S), ("trade_date", D), ("index_name", S), ("open", DB),
                            ("high", DB), ("low", DB), ("close", DB), ("volume", DB), ("amt", DB)),
+    "industry_daily": _schema(("industry", S), ("trade_date", D), ("pct_chg", DB), ("weight_idx300", DB),
+                              ("weight_idx050", DB), ("weight_idx500", DB)),
 }
 
 # Key column and date column used by the filtered reader, per table.
