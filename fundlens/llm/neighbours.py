@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample and then indexes every vector.  A query walks it best bin first: a priority
 queue always opens the branch whose centre is closest.  How many leaves a query visits is calibrated on
-the sample against brute force.  One extra coordinate makes all vectors equally long, so that the closest vector is
+the sample against brute force; it goes on while they hold too few vectors for a full result.  One extra coordinate makes all vectors equally long, so that the closest vector is
 the one with the largest inner product.
 
 The sampled vectors of the leaves that a query visits show how near its last neighbour is at least, so the leaves
@@ -71,13 +71,14 @@ class Tree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return leaf
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        queue, found = [(0.0, self.root)], []
-        while queue and len(found) < most:
+    def visit(self, query: np.ndarray, least: int, sizes: dict[int, int] | None = None, enough: int = 0) -> list[int]:
+        """The first ``least`` leaves, best bin first, and more until they hold ``enough`` vectors by their ``sizes``."""
+        queue, found, held = [(0.0, self.root)], [], 0
+        while queue and (len(found) < least or held < enough):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(-1 - node)
+                held += sizes.get(-1 - node, 0) if sizes else 0
                 continue
             for distance, child in zip(((self.centres[node] - query) ** 2).sum(1).tolist(), self.children[node]):
                 heapq.heappush(queue, (distance, child))
@@ -180,7 +181,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
             if not len(batch):
                 continue
             asking = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
-            leaves = [tree.visit(np.append(q, 0.0), visits) for q in asking]
+            leaves = [tree.visit(np.append(q, 0.0), visits, sizes, count + 1) for q in asking]  # a query may meet itself
             least = least_products(asking, batch.column(0).to_numpy(), leaves, sample, sample_ids, sample_leaves, count)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.float64()), pa.array(leaves, pa.list_(pa.int64()))],
                                              ["vec_id", "vector", "least", "leaves"])
