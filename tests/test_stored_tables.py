@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir
+from tests.conftest import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
