@@ -50,6 +50,18 @@ class Scratch:
             self.written.discard(name)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Inner join of rows with the one row of their group, where one group may hold most of the rows.
+
+    ``groups`` is a stored table whose column ``size`` counts each group's rows.  Groups with at least a thousandth of
+    all rows are at most 1,000, so they are broadcast and their rows stay where they are.  The rest is shuffled by key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.filter(F.col(size) * 1000 >= total))
+    rest = rows.join(large.select(*keys), keys, "left_anti").join(groups.filter(F.col(size) * 1000 < total), keys)
+    return rows.join(large, keys).unionByName(rest)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     while name.lower() in map(str.lower, df.columns):
