@@ -9,6 +9,8 @@ import numpy as np
 
 # A run of letters of any script.
 LETTERS = re.compile(r"[^\W\d_]+")
+# New words that are computed at once, which bounds the memory that a block of texts takes.
+COMPUTED = 1 << 13
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -18,7 +20,7 @@ def letter_words(text: str | None) -> list[str]:
 class WordTable:
     """Remembers what ``compute`` returned for each word: one row of ``width`` numbers."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, most_words: int = 1 << 20):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, most_words: int = 1 << 18):
         self.compute, self.most_words = compute, most_words
         self.index: dict[str, int] = {}
         self.rows = np.zeros((1 << 12, width), np.float32)
@@ -31,7 +33,9 @@ class WordTable:
             at = len(self.index)
             while at + len(new) > len(self.rows):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-            self.rows[at:at + len(new)] = self.compute(new)
+            for i in range(0, len(new), COMPUTED):
+                part = new[i:i + COMPUTED]
+                self.rows[at + i:at + i + len(part)] = self.compute(part)
             self.index.update(zip(new, range(at, at + len(new))))
         return self.rows[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))]
 
