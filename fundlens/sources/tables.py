@@ -64,6 +64,18 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("high", DB), ("low", DB), ("close", DB), ("volume", DB), ("amt", DB)),
     "industry_daily": _schema(("industry", S), ("trade_date", D), ("pct_chg", DB), ("weight_idx300", DB),
                               ("weight_idx050", DB), ("weight_idx500", DB)),
+    "schemes": _schema(("scheme_id", L), ("scheme_name", S), ("source_portfolio", S), ("backtest_start", D),
+                       ("backtest_end", D),
+                       ("funds", T.ArrayType(_schema(("fund_code", S), ("invest_scale", DB),
+                                                     ("strategies", T.ArrayType(_schema(("strategy", S), ("percent", DB))))))),
+                       ("targets", T.ArrayType(_schema(("strategy", S), ("operator", S), ("percent", DB))))),
+    "vendor_answers": _schema(("code", S), ("request", S), ("kind", S), ("landed_at", TS), ("payload", S),
+                              ("codes", T.ArrayType(S)),
+                              ("terms", _schema(("name", S), ("start_date", D), ("end_date", D), ("tick_text", S),
+                                                ("multiplier", DB), ("manager_name", S))),
+                              ("dividends", T.ArrayType(_schema(
+                                  ("report_date", D), ("cash_before_tax", DB), ("cash_after_tax", DB), ("stock_ratio", DB),
+                                  ("record_date", D), ("ex_date", D), ("pay_date", D), ("implement_date", D))))),
 }
 
 # Key column and date column used by the filtered reader, per table.
