@@ -23,7 +23,6 @@ from fundlens.llm.words import LETTERS, WordTable, flat, letter_words
 UNDETERMINED = "und"
 # Letters that one scoring step takes; longer words are scored in parts.
 PART = 31
-LONGEST_PIECE = 12
 # Words whose segmentations are held in memory at once while learning.
 FIT_WORDS = 1 << 13
 # Probability of a letter that no training text of a language has.
@@ -46,6 +45,7 @@ class LanguageModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
+        self.longest = max(map(len, pieces))
         keys = np.array([self._hash(p) for p in pieces], np.uint64)
         self.keys = np.unique(keys)
         self.chances = np.full((len(self.keys) + 1, len(languages)), 1 / len(self.keys))
@@ -65,7 +65,7 @@ class LanguageModel:
         for i in range(int(widths.max(initial=0))):
             rows = np.flatnonzero(widths > i)
             h = np.zeros(len(rows), np.uint64)
-            for n in range(1, min(LONGEST_PIECE, letters.shape[1] - i) + 1):
+            for n in range(1, min(self.longest, letters.shape[1] - i) + 1):
                 fits = widths[rows] >= i + n
                 rows, h = rows[fits], h[fits]
                 if not len(rows):
@@ -134,7 +134,7 @@ def vocabulary(model_file: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower() for i in range(model.vocab_size())}
-    pieces = {p for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p.removeprefix("▁") or "a")}
+    pieces = {p for p in pieces if LETTERS.fullmatch(p.removeprefix("▁") or "a")}
     return sorted(pieces | {ch for p in pieces for ch in p} | {"▁"})
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
+# Digits, fractions, raised and circled numbers: word characters that are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
 # A run of letters of any script.
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(rf"[^\W_{NUMERALS}]+")
 # New words that are computed at once, which bounds the memory that a block of texts takes.
 COMPUTED = 1 << 13
 
