@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
                        ("funds", T.ArrayType(_schema(("fund_code", S), ("invest_scale", DB),
                                                      ("strategies", T.ArrayType(_schema(("strategy", S), ("percent", DB))))))),
                        ("targets", T.ArrayType(_schema(("strategy", S), ("operator", S), ("percent", DB))))),
+    "structured_fund_daily": _schema(("fund_code", S), ("trade_date", D), ("close_a", DB), ("next_conversion_date", D)),
     "vendor_answers": _schema(("code", S), ("request", S), ("kind", S), ("landed_at", TS), ("payload", S),
                               ("codes", T.ArrayType(S)),
                               ("terms", _schema(("name", S), ("start_date", D), ("end_date", D), ("tick_text", S),

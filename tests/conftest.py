@@ -14,7 +14,7 @@ from fundlens.session import build_session
 
 OWN_TABLES = ["fund_info", "manager_info", "fund_nav", "nav_feed", "tranche_terms", "holdings",
               "strategy_mix", "valuation_ledger", "security_positions", "stock_daily",
-              "security_info", "index_daily", "industry_daily", "schemes"]
+              "security_info", "index_daily", "industry_daily", "schemes", "structured_fund_daily"]
 
 
 def data_root() -> str:
