@@ -221,9 +221,9 @@ def import_nav_files(spark: SparkSession, nav: DataFrame, paths, manifest: DataF
     return new_nav, quarantine, stats
 
 
-def unpivot_nav_wide(wide: DataFrame) -> DataFrame:
-    """Long stored-value rows from a wide upload with one column per fund."""
-    return FL.unpivot_wide_nav(wide, "nav_date_week")
+def unpivot_nav_wide(wide: DataFrame, header: DataFrame | None = None) -> DataFrame:
+    """Long stored-value rows from a wide upload with one column per fund, or one cell per fund named by ``header``."""
+    return FL.unpivot_wide_nav(wide, "nav_date_week", header=header)
 
 
 def parse_bar_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

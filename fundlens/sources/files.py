@@ -51,15 +51,24 @@ def read_nav_files(spark: SparkSession, paths: Sequence[str] | str, manifest: Da
     return rows, quarantine
 
 
-def unpivot_wide_nav(wide: DataFrame, date_col: str = "nav_date_week", source_mark: int = 2) -> DataFrame:
+def unpivot_wide_nav(wide: DataFrame, date_col: str = "nav_date_week", source_mark: int = 2,
+                     header: DataFrame | None = None) -> DataFrame:
     """One column per fund to long stored-value rows; blank cells give no row.
 
-    The unit value is also used as the accumulated value.
+    Spark cannot plan a table of many thousand columns.  Such an upload comes
+    with its ``header``, one row whose array ``funds`` names the columns after
+    the date, and each row of ``wide`` holds their values in the array
+    ``cells``.  The unit value is also used as the accumulated value.
     """
-    funds = [c for c in wide.columns if c != date_col]
-    long = wide.select(F.col(date_col).cast("date").alias("nav_date"),
-                       *[F.col(f"`{c}`").cast("double").alias(c) for c in funds]) \
-        .unpivot(["nav_date"], [F.col(f"`{c}`") for c in funds], "fund_code", "nav")
+    if header is None:
+        funds = [c for c in wide.columns if c != date_col]
+        long = wide.select(F.col(date_col).cast("date").alias("nav_date"),
+                           *[F.col(f"`{c}`").cast("double").alias(c) for c in funds]) \
+            .unpivot(["nav_date"], [F.col(f"`{c}`") for c in funds], "fund_code", "nav")
+    else:
+        long = wide.crossJoin(F.broadcast(header)).select(
+            F.col(date_col).cast("date").alias("nav_date"), F.inline(F.arrays_zip("funds", "cells"))) \
+            .select("nav_date", F.col("funds").alias("fund_code"), F.col("cells").cast("double").alias("nav"))
     return long.filter(F.col("nav").isNotNull()).select(
         "fund_code", "nav_date", "nav", F.col("nav").alias("nav_acc"),
         F.lit(source_mark).cast("int").alias("source_mark"))
