@@ -12,12 +12,18 @@ import numpy as np
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
 # A run of letters of any script.
 LETTERS = re.compile(rf"[^\W_{NUMERALS}]+")
+# The same, but for the numerals that are no decimal digits: a long list of exceptions makes a pattern slow.
+NEARLY_LETTERS = re.compile(r"[^\W\d_]+")
 # New words that are computed at once, which bounds the memory that a block of texts takes.
 COMPUTED = 1 << 13
 
 
 def letter_words(text: str | None) -> list[str]:
-    return LETTERS.findall(text.lower()) if text else []
+    """Runs of letters in the lower-cased text."""
+    words = NEARLY_LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in ([w] if w.isalpha() else LETTERS.findall(w))]
 
 
 class WordTable:

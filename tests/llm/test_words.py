@@ -33,3 +33,11 @@ def test_long_pieces_count():
     model = LanguageModel([*letters, "abcdefghijklmnopq"], ["x"])
     plain = LanguageModel([*letters, "zz"], ["x"])
     assert model.score(["abcdefghijklmnopq"])[0, 0] > plain.score(["abcdefghijklmnopq"])[0, 0] + 10
+
+
+def test_letter_words_of_every_character():
+    # Made-up text for the test: each character between letters, and all characters in a row.
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for text in (*("a" + "b".join(every[i:i + 5000]) + "c" for i in range(0, len(every), 5000)), "".join(every[:0x3000])):
+        assert words.letter_words(text) == words.LETTERS.findall(text.lower())
+    assert words.letter_words("Ab½cd x² ①") == ["ab", "cd", "x"]
