@@ -2,8 +2,9 @@
 
 A word is the sum of two hashed embeddings: its own and that of its first letters.  Filters of several
 widths slide over the words, and the maximum of each over the whole text feeds one logistic output.
-The network is trained with numpy on a bounded sample of labelled documents.  Its threshold is
-calibrated for each language, which a language model recognises from the text.
+The network learns from every labelled document: in each round, copies of it go through one block of
+documents each, and their weights are averaged.  Its threshold is calibrated over all of them for each
+language, which a language model recognises from the text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fundlens.llm.common import free_name, read_table, remainder, text_blocks, tokenizer_file
+from fundlens.llm.common import Scratch, free_name, read_table, remainder, text_blocks, tokenizer_file
 from fundlens.llm.language import LanguageModel, fit_languages, identify, sums
 from fundlens.llm.words import WordTable, flat, letter_words
 
@@ -26,8 +27,12 @@ PREFIX = 4
 DIMENSIONS = 16
 FILTERS = 8
 WIDTHS = (1, 2, 3)
-# A hash bucket counts only if so many sampled documents have it; rarer words look all alike.
+# A hash bucket counts only if so many labelled documents have it; rarer words look all alike.
 LEAST_DOCUMENTS = 5
+# Labelled documents that one copy of the network learns from in a round.
+BLOCK_DOCUMENTS = 1 << 13
+# Thresholds are chosen among raw scores rounded to this part of one.
+SCORE_STEPS = 1000
 
 
 def word_buckets(words: list[str]) -> np.ndarray:
@@ -39,18 +44,17 @@ def word_buckets(words: list[str]) -> np.ndarray:
 class ToxicityModel:
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.embedding = rng.normal(0, 0.3, (BUCKETS, DIMENSIONS))
-        self.filters = [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)) for w in WIDTHS]
-        self.bias = np.zeros(FILTERS * len(WIDTHS))
-        self.output = rng.normal(0, 0.3, FILTERS * len(WIDTHS))
-        self.offset = np.zeros(1)
+        self.embedding = rng.normal(0, 0.3, (BUCKETS, DIMENSIONS)).astype(np.float32)
+        self.filters = [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
+        self.bias = np.zeros(FILTERS * len(WIDTHS), np.float32)
+        self.output = rng.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
+        self.offset = np.zeros(1, np.float32)
         self.useful = np.zeros(BUCKETS, bool)
         self.thresholds: np.ndarray = np.zeros(1)
         self.languages: LanguageModel | None = None
 
-    def responses(self, words: list[str]) -> np.ndarray:
-        """What each word adds to each filter at each place of its window."""
-        buckets = word_buckets(words)
+    def responses(self, buckets: np.ndarray) -> np.ndarray:
+        """What each word, given by its buckets, adds to each filter at each place of its window."""
         vectors = (self.embedding[buckets] * self.useful[buckets][..., None]).sum(1)
         return np.concatenate([vectors @ f[j] for f in self.filters for j in range(len(f))], 1)
 
@@ -75,22 +79,31 @@ class ToxicityModel:
     def logits(self, responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return self.pooled(responses, starts) @ self.output + self.offset[0]
 
-    def fit(self, texts: list[list[str]], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> None:
-        """Train with Adam; each step follows the window that gave a filter its maximum."""
-        buckets = [word_buckets(t) for t in texts]
-        documents = np.zeros(BUCKETS, np.int64)
-        for b in buckets:
-            documents[np.unique(b)] += 1
-        self.useful = documents >= min(LEAST_DOCUMENTS, max(2, len(texts) // 100))
+    def values(self) -> list[np.ndarray]:
+        return [self.embedding, *self.filters, self.bias, self.output, self.offset]
+
+    def rows(self) -> np.ndarray:
+        """All weights as rows of ``DIMENSIONS`` numbers, those of the embedding first."""
+        rest = np.concatenate([v.ravel() for v in self.values()[1:]])
+        return np.concatenate([self.embedding, np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        self.embedding[:] = rows[:BUCKETS]
+        rest, at = rows[BUCKETS:].ravel(), 0
+        for v in self.values()[1:]:
+            v[...] = rest[at:at + v.size].reshape(v.shape)
+            at += v.size
+
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, class_weights: np.ndarray, seed: int, passes: int = 1,
+              batch: int = 64, rate: float = 0.01) -> None:
+        """Go through texts, given by their words' buckets, with Adam; each step follows the window that gave a filter its maximum."""
         pad = np.zeros((WIDTHS[-1], 2), np.int64)
-        for i, b in enumerate(buckets):  # one by one, so that the sample is held only once
-            buckets[i] = np.concatenate([np.where(self.useful[b], b, 0), pad], dtype=np.int32)
-        self.embedding[0] = 0
-        weight = np.where(labels == 1, len(labels) / (2 * labels.sum()), len(labels) / (2 * (1 - labels).sum()))
-        values = [self.embedding, *self.filters, self.bias, self.output, self.offset]
+        buckets = [np.concatenate([np.where(self.useful[b], b, 0), pad], dtype=np.int32) for b in texts]
+        weight = class_weights[labels].astype(np.float32)
+        values = self.values()
         memory = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-        rng, step = np.random.default_rng(1), 0
-        for _ in range(epochs):
+        rng, step = np.random.default_rng(seed), 0
+        for _ in range(passes):
             order = rng.permutation(len(texts))
             for at in range(0, len(order), batch):
                 chosen = order[at:at + batch]
@@ -123,21 +136,24 @@ class ToxicityModel:
                     square += 0.001 * (grad * grad - square)
                     value -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, logits: np.ndarray, labels: np.ndarray, language: np.ndarray) -> None:
-        """Threshold of each language, between the scores that best part its toxic and clean documents."""
-        def best(x: np.ndarray, y: np.ndarray) -> float:
-            order = np.argsort(x)
-            x, y = x[order], y[order]
-            right = np.cumsum(1 - y) / (1 - y).sum() - np.cumsum(y) / y.sum()
-            ties = np.flatnonzero(right[:-1] >= right[:-1].max() - 1e-12)
-            return float((x[ties[0]] + x[ties[-1] + 1]) / 2)
+    def calibrate(self, logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray, language: np.ndarray) -> None:
+        """Threshold of each language, between the scores that best part its toxic and clean documents.
 
-        overall = best(logits, labels)
+        Each entry stands for ``clean`` and ``toxic`` documents of one language with the same score.
+        """
+        def best(own: np.ndarray) -> float:
+            x, at = np.unique(logits[own], return_inverse=True)
+            no, yes = np.bincount(at, clean[own]), np.bincount(at, toxic[own])
+            right = np.cumsum(no) / no.sum() - np.cumsum(yes) / yes.sum()
+            ties = np.flatnonzero(right[:-1] >= right[:-1].max(initial=-1) - 1e-12)
+            return float((x[ties[0]] + x[ties[-1] + 1]) / 2) if len(ties) else float(x[0])
+
+        overall = best(np.ones(len(logits), bool))
         self.thresholds = np.full(len(self.languages.languages) if self.languages else 1, overall)
         for k in range(len(self.thresholds)):
             own = language == k
-            if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
-                self.thresholds[k] = best(logits[own], labels[own])
+            if min(toxic[own].sum(), clean[own].sum()) >= 20:
+                self.thresholds[k] = best(own)
 
     def scorer(self, most_words: int = 1 << 18) -> "Scorer":
         return Scorer(self, most_words)
@@ -150,7 +166,7 @@ class Scorer:
         self.model, self.filters = model, FILTERS * sum(WIDTHS)
         languages = model.languages
         self.width = len(languages.languages) if languages else 0
-        compute = lambda words: np.concatenate([model.responses(words), *([languages.score(words)] if languages else [])], 1)
+        compute = lambda words: np.concatenate([model.responses(word_buckets(words)), *([languages.score(words)] if languages else [])], 1)
         self.table = WordTable(compute, self.filters + self.width, most_words)
 
     def logits(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -165,31 +181,115 @@ class Scorer:
         return 1 / (1 + np.exp(np.clip(self.model.thresholds[language] - logits, -60, 60)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, model_file: str, sample_size: int = 2500) -> ToxicityModel | None:
-    """Learn from about ``sample_size`` toxic and as many clean documents, chosen by a hash of the id.
+def labelled_examples(docs: DataFrame, marks: DataFrame, blocks: int, languages: LanguageModel | None) -> DataFrame:
+    """Every document with a label: its block, label, recognised language and the buckets of all its words."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = WordTable(word_buckets, 2, 1 << 16)
+        chances = WordTable(languages.score, len(languages.languages), 1 << 16) if languages else None
+        for block in text_blocks(batches):
+            words, starts = flat(letter_words(t) for t in block.column(1).to_pylist())
+            spoken = identify(sums(chances.look_up(words), starts))[0] if chances and words else np.zeros(len(block))
+            rows = buckets.look_up(words).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.array([rows[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary()),
+                                              block.column(2), block.column(3), pa.array(spoken.astype(np.int32))],
+                                             ["doc_id", "words", "toxic", "block", "language"])
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    return docs.select("doc_id", "text").join(marks, "doc_id").select(
+        F.col("doc_id").cast("bigint"), "text", F.col("toxic").cast("int"), block.alias("block")).mapInArrow(
+        encode, "doc_id bigint, words binary, toxic int, block int, language int")
+
+
+def unpacked(words: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(w, np.uint16).reshape(-1, 2).astype(np.int32) for w in words.to_pylist()]
+
+
+def document_counts(examples: DataFrame) -> np.ndarray:
+    """How many examples have each bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for w in unpacked(batch.column(0)):
+                seen[np.unique(w)] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["bucket", "n"])
+
+    found = examples.select("words").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def learn_round(examples: DataFrame, model: ToxicityModel, class_weights: np.ndarray, seed: int, passes: int) -> None:
+    """Let a copy of the network learn from each block, and average each weight over the copies that used it."""
+    start = model.rows(), model.useful
+
+    def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        copy = ToxicityModel()
+        copy.set_rows(start[0])
+        copy.useful = start[1]
+        texts = unpacked(table["words"])
+        copy.learn(texts, table["toxic"].to_numpy(), class_weights, seed, passes)
+        rows = copy.rows()
+        uses = np.full(len(rows), len(texts), np.float64)
+        uses[:BUCKETS] = sum(np.bincount(w.ravel(), minlength=BUCKETS) for w in texts)
+        used = np.flatnonzero(uses)
+        return pa.table([used, uses[used], *rows[used].T.astype(np.float64)], names=["row", "uses", *columns])
+
+    columns = [f"v{i}" for i in range(DIMENSIONS)]
+    schema = "row bigint, uses double, " + ", ".join(f"{c} double" for c in columns)
+    found = examples.groupBy("block").applyInArrow(learn, schema).groupBy("row").agg(
+        *[(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).alias(c) for c in columns]).toArrow()
+    rows = start[0].copy()
+    rows[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in columns], 1)
+    model.set_rows(rows)
+
+
+def score_counts(examples: DataFrame, model: ToxicityModel) -> pa.Table:
+    """Clean and toxic examples of each language and rounded raw score."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 64):
+                part = batch.slice(at, 64)
+                texts = unpacked(part.column(0))
+                logits = model.logits(model.responses(np.concatenate(texts)), np.cumsum([0, *map(len, texts)]))
+                steps = np.rint(np.clip(logits, -60, 60) * SCORE_STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(steps)], ["toxic", "language", "step"])
+
+    return examples.select("words", "toxic", "language").mapInArrow(score, "toxic int, language int, step bigint").groupBy(
+        "language", "step").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, model_file: str, visits: int = 60_000) -> ToxicityModel | None:
+    """Learn from every document of ``docs`` that has a label.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels are left out.  There is no model unless both labels occur.
+    Few documents are gone through up to 12 times, until the network has seen about ``visits``; many, at least twice.
     """
     marks = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    share = F.when(F.col("toxic") == 1, min(1.0, sample_size / sizes[1])).otherwise(min(1.0, sample_size / sizes[0]))
-    drawn = marks.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
-    texts, marked, words = [], [], {}
-    for r in docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").toLocalIterator():
-        texts.append([words.setdefault(w, w) for w in letter_words(r["text"])])  # a repeated word takes no memory again
-        marked.append(r["toxic"])
-    marked = np.array(marked)
-    if len(set(marked.tolist())) < 2:
-        return None
-    model = ToxicityModel()
+    model, scratch = ToxicityModel(), Scratch(docs.sparkSession, "toxicity")
     model.languages = fit_languages(docs, model_file)
-    model.fit(texts, marked)
-    scorer = model.scorer(most_words=1 << 16)
-    found = [scorer.logits(texts[i:i + 64]) for i in range(0, len(texts), 64)]
-    model.calibrate(np.concatenate([x for x, _ in found]), marked, np.concatenate([x for _, x in found]))
-    return model
+    blocks = -(-sum(sizes.values()) // BLOCK_DOCUMENTS)
+    examples = scratch.store(labelled_examples(docs, marks, blocks, model.languages), "examples")
+    found = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    if len(found) == 2:
+        total = sum(found.values())
+        model.useful = document_counts(examples) >= min(LEAST_DOCUMENTS, max(2, total // 100))
+        model.embedding[0] = 0
+        passes = min(12, max(2, -(-visits // total)))
+        weights = total / (2 * np.array([found[0], found[1]]))
+        if blocks == 1:
+            learn_round(examples, model, weights, 1, passes)
+        else:
+            for k in range(passes):
+                learn_round(examples, model, weights, k, 1)
+        counts = score_counts(examples, model)
+        model.calibrate(counts["step"].to_numpy() / SCORE_STEPS, *[counts[c].to_numpy() for c in ("clean", "toxic", "language")])
+    scratch.drop("examples")
+    return model if len(found) == 2 else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, score_col: str = "score") -> DataFrame:
