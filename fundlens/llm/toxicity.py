@@ -155,7 +155,7 @@ class ToxicityModel:
             if min(toxic[own].sum(), clean[own].sum()) >= 20:
                 self.thresholds[k] = best(own)
 
-    def scorer(self, most_words: int = 1 << 18) -> "Scorer":
+    def scorer(self, most_words: int = 1 << 17) -> "Scorer":
         return Scorer(self, most_words)
 
 
