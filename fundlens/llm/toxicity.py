@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fundlens.llm.common import Scratch, free_name, read_table, remainder, text_blocks, tokenizer_file
 from fundlens.llm.language import LanguageModel, fit_languages, identify, sums
-from fundlens.llm.words import WordTable, flat, letter_words
+from fundlens.llm.words import WordTable, numbered_words
 
 BUCKETS = 1 << 15
 PREFIX = 4
@@ -31,14 +31,30 @@ WIDTHS = (1, 2, 3)
 LEAST_DOCUMENTS = 5
 # Labelled documents that one copy of the network learns from in a round.
 BLOCK_DOCUMENTS = 1 << 13
+# Bytes of text that are scored at once; every word of them takes some 500 bytes meanwhile.
+SCORED_BYTES = 1 << 18
 # Thresholds are chosen among raw scores rounded to this part of one.
 SCORE_STEPS = 1000
 
 
 def word_buckets(words: list[str]) -> np.ndarray:
     """Two bucket numbers for each word: of the word and of its first letters."""
-    return np.array([(1 + zlib.crc32(w.encode()) % (BUCKETS - 1), 1 + zlib.crc32(b"^" + w[:PREFIX].encode()) % (BUCKETS - 1)) for w in words],
-                    np.int32).reshape(-1, 2)
+    hashes = [[zlib.crc32(w.encode()) for w in words], [zlib.crc32(b"^" + w[:PREFIX].encode()) for w in words]]
+    return (1 + np.array(hashes, np.int64).T % (BUCKETS - 1)).astype(np.int32)
+
+
+def word_table(languages: LanguageModel | None, most_words: int = 1 << 18) -> WordTable:
+    """Remembers the two buckets of each word, followed by its score in each language."""
+    if not languages:
+        return WordTable(word_buckets, 2, most_words)
+    return WordTable(lambda words: np.concatenate([word_buckets(words), languages.score(words)], 1), 2 + len(languages.languages), most_words)
+
+
+def spoken(rows: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Number of the language of each text, from the rows of a ``word_table``; 0 if that knows no languages."""
+    if rows.shape[1] == 2:
+        return np.zeros(len(starts) - 1, np.int64)
+    return identify(sums(rows[:, 2:][numbers], starts))[0]
 
 
 class ToxicityModel:
@@ -97,8 +113,8 @@ class ToxicityModel:
     def learn(self, texts: list[np.ndarray], labels: np.ndarray, class_weights: np.ndarray, seed: int, passes: int = 1,
               batch: int = 64, rate: float = 0.01) -> None:
         """Go through texts, given by their words' buckets, with Adam; each step follows the window that gave a filter its maximum."""
-        pad = np.zeros((WIDTHS[-1], 2), np.int64)
-        buckets = [np.concatenate([np.where(self.useful[b], b, 0), pad], dtype=np.int32) for b in texts]
+        pad = np.zeros((WIDTHS[-1], 2), np.uint16)
+        buckets = [np.concatenate([np.where(self.useful[b], b, 0), pad]) for b in texts]
         weight = class_weights[labels].astype(np.float32)
         values = self.values()
         memory = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
@@ -155,28 +171,24 @@ class ToxicityModel:
             if min(toxic[own].sum(), clean[own].sum()) >= 20:
                 self.thresholds[k] = best(own)
 
-    def scorer(self, most_words: int = 1 << 17) -> "Scorer":
-        return Scorer(self, most_words)
+    def scorer(self) -> "Scorer":
+        return Scorer(self)
 
 
 class Scorer:
-    """Scores lists of words; remembers the filter responses and language scores of about ``most_words`` words."""
+    """Scores texts; remembers the buckets and language scores of their words."""
 
-    def __init__(self, model: ToxicityModel, most_words: int):
-        self.model, self.filters = model, FILTERS * sum(WIDTHS)
-        languages = model.languages
-        self.width = len(languages.languages) if languages else 0
-        compute = lambda words: np.concatenate([model.responses(word_buckets(words)), *([languages.score(words)] if languages else [])], 1)
-        self.table = WordTable(compute, self.filters + self.width, most_words)
+    def __init__(self, model: ToxicityModel):
+        self.model, self.table = model, word_table(model.languages)
 
-    def logits(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Raw score and number of the language of each text."""
-        words, starts = flat(texts)
+        words, numbers, starts = numbered_words(texts)
         rows = self.table.look_up(words)
-        language = identify(sums(rows[:, self.filters:], starts))[0] if self.width else np.zeros(len(texts), np.int64)
-        return self.model.logits(rows[:, :self.filters], starts), language
+        responses = self.model.responses(rows[:, :2].astype(np.int32))
+        return self.model.logits(responses[numbers], starts), spoken(rows, numbers, starts)
 
-    def score(self, texts: list[list[str]]) -> np.ndarray:
+    def score(self, texts: list[str | None]) -> np.ndarray:
         logits, language = self.logits(texts)
         return 1 / (1 + np.exp(np.clip(self.model.thresholds[language] - logits, -60, 60)))
 
@@ -184,14 +196,13 @@ class Scorer:
 def labelled_examples(docs: DataFrame, marks: DataFrame, blocks: int, languages: LanguageModel | None) -> DataFrame:
     """Every document with a label: its block, label, recognised language and the buckets of all its words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = WordTable(word_buckets, 2, 1 << 16)
-        chances = WordTable(languages.score, len(languages.languages), 1 << 16) if languages else None
-        for block in text_blocks(batches):
-            words, starts = flat(letter_words(t) for t in block.column(1).to_pylist())
-            spoken = identify(sums(chances.look_up(words), starts))[0] if chances and words else np.zeros(len(block))
-            rows = buckets.look_up(words).astype(np.uint16)
-            yield pa.RecordBatch.from_arrays([block.column(0), pa.array([rows[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary()),
-                                              block.column(2), block.column(3), pa.array(spoken.astype(np.int32))],
+        table = word_table(languages)
+        for block in text_blocks(batches, 1, SCORED_BYTES):
+            words, numbers, starts = numbered_words(block.column(1).to_pylist())
+            rows = table.look_up(words)
+            buckets = rows[:, :2].astype(np.uint16)[numbers]
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.array([buckets[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary()),
+                                              block.column(2), block.column(3), pa.array(spoken(rows, numbers, starts).astype(np.int32))],
                                              ["doc_id", "words", "toxic", "block", "language"])
 
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
@@ -200,8 +211,9 @@ def labelled_examples(docs: DataFrame, marks: DataFrame, blocks: int, languages:
         encode, "doc_id bigint, words binary, toxic int, block int, language int")
 
 
-def unpacked(words: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(w, np.uint16).reshape(-1, 2).astype(np.int32) for w in words.to_pylist()]
+def unpacked(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The buckets of each example, which stay in the memory of the column."""
+    return [np.frombuffer(w.as_buffer(), np.uint16).reshape(-1, 2) for w in words]
 
 
 def document_counts(examples: DataFrame) -> np.ndarray:
@@ -224,12 +236,13 @@ def learn_round(examples: DataFrame, model: ToxicityModel, class_weights: np.nda
     start = model.rows(), model.useful
 
     def learn(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
         copy = ToxicityModel()
         copy.set_rows(start[0])
         copy.useful = start[1]
         texts = unpacked(table["words"])
-        copy.learn(texts, table["toxic"].to_numpy(), class_weights, seed, passes)
+        texts = [texts[i] for i in order]
+        copy.learn(texts, table["toxic"].to_numpy()[order], class_weights, seed, passes)
         rows = copy.rows()
         uses = np.full(len(rows), len(texts), np.float64)
         uses[:BUCKETS] = sum(np.bincount(w.ravel(), minlength=BUCKETS) for w in texts)
@@ -301,9 +314,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, score_col: str
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer() if model else None
-        for block in text_blocks(batches, at):
-            texts = [letter_words(t) for t in block.column(at).to_pylist()] if model else []
-            scores = scorer.score(texts) if model else np.zeros(len(block))
+        for block in text_blocks(batches, at, SCORED_BYTES):
+            scores = scorer.score(block.column(at).to_pylist()) if model else np.zeros(len(block))
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(scores, pa.float64())], [*block.schema.names, score_col])
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from fundlens.llm import words
+from fundlens.llm import toxicity, words
 from fundlens.llm.language import LanguageModel
 
 
@@ -41,3 +41,24 @@ def test_letter_words_of_every_character():
     for text in (*("a" + "b".join(every[i:i + 5000]) + "c" for i in range(0, len(every), 5000)), "".join(every[:0x3000])):
         assert words.letter_words(text) == words.LETTERS.findall(text.lower())
     assert words.letter_words("Ab½cd x² ①") == ["ab", "cd", "x"]
+
+
+def test_numbered_words_are_the_words_of_each_text():
+    # Made-up texts for the test.
+    plain = ["One two, one-two three!", " two  ONE\n"]
+    for texts in (plain, [*plain, None, "", " ", "12 ½", "“Zwei” x²y\u00a0东京。東京 İstanbul ΟΔΟΣ", "end"], [None], []):
+        listed, numbers, starts = words.numbered_words(texts)
+        assert [[listed[i] for i in numbers[a:b]] for a, b in zip(starts[:-1], starts[1:])] == [words.letter_words(t) for t in texts]
+
+
+def made_up_texts() -> list[str]:
+    """Made-up words for the tests: 200,000 different ones in 20 texts."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    return [" ".join(str(i).translate(letters) for i in range(at, at + 10_000)) for at in range(0, 200_000, 10_000)]
+
+
+def test_toxicity_remembers_words_in_little_memory():
+    scorer = toxicity.ToxicityModel().scorer()
+    for text in made_up_texts():
+        scorer.score([text])
+    assert scorer.table.rows.nbytes < 10 << 20
