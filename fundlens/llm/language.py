@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import read_table, remainder, text_blocks, tokenizer_file
-from fundlens.llm.words import LETTERS, WordTable, flat, letter_words
+from fundlens.llm.words import LETTERS, WordTable, flat, letter_words, numbered_words
 
 # Result for texts without a letter.
 UNDETERMINED = "und"
@@ -28,6 +28,8 @@ FIT_WORDS = 1 << 13
 # Probability of a letter that no training text of a language has.
 UNSEEN = 1e-8
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
+# Bits of a hash that tell at once that most strings are no pieces.
+SIEVE_BITS = 20
 
 
 def letter_matrix(words: list[str]) -> np.ndarray:
@@ -37,6 +39,8 @@ def letter_matrix(words: list[str]) -> np.ndarray:
 
 def parts(words: list[str]) -> tuple[list[str], np.ndarray]:
     """Words cut into parts of at most ``PART`` letters, and where each word's parts begin."""
+    if max(map(len, words), default=0) <= PART:
+        return words, np.arange(len(words) + 1)
     return flat([w[i:i + PART] for i in range(0, len(w), PART)] for w in words)
 
 
@@ -52,6 +56,12 @@ class LanguageModel:
         self.single = np.zeros(len(self.keys), bool)
         self.single[np.searchsorted(self.keys, keys[[len(p) == 1 for p in pieces]])] = True
         self.chances[-1] = 0
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[self._sieve_place(self.keys)] = True
+
+    @staticmethod
+    def _sieve_place(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * HASH_STEP >> np.uint64(64 - SIEVE_BITS)).view(np.int64)
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -62,21 +72,21 @@ class LanguageModel:
 
     def _steps(self, letters: np.ndarray, widths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(start, length, rows, piece) for each start and length at which some word has a known piece."""
-        for i in range(int(widths.max(initial=0))):
-            rows = np.flatnonzero(widths > i)
-            h = np.zeros(len(rows), np.uint64)
-            for n in range(1, min(self.longest, letters.shape[1] - i) + 1):
-                fits = widths[rows] >= i + n
-                rows, h = rows[fits], h[fits]
-                if not len(rows):
-                    break
-                h = h * HASH_STEP + letters[rows, i + n - 1] + np.uint64(1)
-                at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
-                known = self.keys[at] == h
+        order = np.argsort(-widths, kind="stable")  # the words that are long enough for a piece come first
+        columns = np.ascontiguousarray(letters[order].T) + np.uint64(1)
+        longest = int(widths.max(initial=0))
+        enough = np.searchsorted(-widths[order], -np.arange(longest + 1), "right")
+        for i in range(longest):
+            h = np.zeros(enough[i + 1], np.uint64)
+            for n in range(1, min(self.longest, longest - i) + 1):
+                h = h[:enough[i + n]] * HASH_STEP + columns[i + n - 1, :enough[i + n]]
+                rows = np.arange(len(h)) if n == 1 else np.flatnonzero(self.sieve[self._sieve_place(h)])
+                at = np.minimum(np.searchsorted(self.keys, h[rows]), len(self.keys) - 1)
+                known = self.keys[at] == h[rows]
                 if n == 1:
-                    yield i, n, rows, np.where(known, at, len(self.keys))
+                    yield i, n, order[rows], np.where(known, at, len(self.keys))
                 elif known.any():
-                    yield i, n, rows[known], at[known]
+                    yield i, n, order[rows[known]], at[known]
 
     def _chance(self, piece: np.ndarray, length: int) -> np.ndarray:
         return np.maximum(self.chances[piece], UNSEEN) if length == 1 else self.chances[piece]
@@ -188,11 +198,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model.score, len(model.languages)) if model else None
         for block in text_blocks(batches):
-            words, starts = flat(letter_words(t) if model else [] for t in block.column(1).to_pylist())
+            words, numbers, starts = numbered_words(block.column(1).to_pylist() if model else [None] * len(block))
             empty = starts[1:] == starts[:-1]
             names, sure = np.full(len(empty), UNDETERMINED, object), np.zeros(len(empty))
             if words:
-                best, chance = identify(sums(table.look_up(words), starts))
+                best, chance = identify(sums(table.look_up(words)[numbers], starts))
                 names = np.where(empty, UNDETERMINED, np.array(model.languages, object)[best])
                 sure = np.where(empty, 0.0, chance)
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array(names, pa.string()), pa.array(sure)], ["doc_id", "lang_pred", "score"])

@@ -62,3 +62,12 @@ def test_toxicity_remembers_words_in_little_memory():
     for text in made_up_texts():
         scorer.score([text])
     assert scorer.table.rows.nbytes < 10 << 20
+
+
+def test_toxicity_computes_each_word_once(monkeypatch):
+    computed, buckets = [], toxicity.word_buckets
+    monkeypatch.setattr(toxicity, "word_buckets", lambda part: computed.append(len(part)) or buckets(part))
+    scorer = toxicity.ToxicityModel().scorer()
+    first, again = ([scorer.score([t])[0] for t in made_up_texts()] for _ in range(2))
+    assert first == again
+    assert sum(computed) == 200_000
