@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.common import Scratch, read_table, text_blocks
 from fundlens.llm.components import connected_components
-from fundlens.llm.shingles import mixed, shingle_sets
+from fundlens.llm.shingles import HASHED_BYTES, mixed, shingle_sets
 
 KEYS, HASHES_PER_KEY = 40, 4
 FACTORS = np.random.default_rng(5).integers(1, 1 << 63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,7 +51,7 @@ def sketch_keys(sets: list[np.ndarray]) -> np.ndarray:
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and min-hash ``keys`` of every text."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, most_bytes=HASHED_BYTES):
             sets = shingle_sets(block.column(1).to_pylist())
             full = [s for s in sets if len(s)]
             rows = iter(sketch_keys(full) if full else [])
@@ -116,7 +116,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, id_col: str = "
     members = members.join(sizes, "root").select("doc_id", F.col("set_id").alias("wanted"), "root", "n_shingles", "chunks")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, most_bytes=HASHED_BYTES):
             sets = shingle_sets(block.column(1).to_pylist())
             same = np.array([len(s) > 0 and set_id(s) == w for s, w in zip(sets, block.column(2).to_pylist())], bool)
             yield pa.RecordBatch.from_arrays([*block.columns[2:], pa.array([s.tobytes() for s in sets], pa.binary())],

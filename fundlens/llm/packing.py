@@ -18,7 +18,6 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.common import Scratch, read_table, shuffle_partitions, text_blocks, tokenizer_file
-from fundlens.llm.shingles import RunningHash, mixed
+from fundlens.llm.shingles import HASHED_BYTES, RunningHash, mixed
 
 # Lengths above this share of a sequence are planned by the linear program.
 LARGE_SHARE = 1 / 3
@@ -36,8 +35,8 @@ GROUPS = 128
 UNIT = 16
 # Id that ends every document.
 END_ID = 1
-# Parts of words that a Python worker remembers before it starts afresh.
-CACHE_PARTS = 1 << 20
+# Parts of words that an encoder remembers before it starts afresh.
+CACHE_PARTS = 1 << 19
 # Texts of these characters alone are split here, all others by the tokenizer: Latin letters that keep their length in lower case.
 PLAIN = re.compile(r"[\t-\r -\u012f\u0131-\u024f]*")
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -120,7 +119,6 @@ class WordEncoder:
         return [next(quick) if p else np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t, p in zip(texts, plain)]
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core already
     return WordEncoder(tokenizer_path)
@@ -129,9 +127,10 @@ def word_encoder(tokenizer_path: str) -> WordEncoder:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token sequence of every document, its end id included, cut only where it exceeds ``capacity``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, most_bytes=4 << 20):
-            rows = []
-            for doc, ids in zip(block.column(0).to_pylist(), word_encoder(tokenizer_path).encode(block.column(1).to_pylist())):
+        encoder = None  # made for this task alone, because Python workers live on and would keep its memory
+        for block in text_blocks(batches, most_bytes=HASHED_BYTES):
+            encoder, rows = encoder or word_encoder(tokenizer_path), []
+            for doc, ids in zip(block.column(0).to_pylist(), encoder.encode(block.column(1).to_pylist())):
                 ids += np.array([END_ID], "<u4").tobytes()
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
